@@ -20,6 +20,8 @@ from velotags.operators.sketches import approx_distinct, approx_quantiles
 from velotags.operators.spatial import all_pairs, farthest_pair, nearest_neighbors
 from velotags.operators.topk import arg_max, top_k_per_group, top_n
 from velotags.plans import inputs
+from velotags.sources.stations import STATIONS_SQL
+from velotags.sources.trips import TRIPS_SQL
 
 # A "heavy user" rides more than three hours in total.
 HEAVY_USER_SECONDS = 3 * 60 * 60
@@ -497,3 +499,229 @@ def landmark_usage_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     level = F.when(F.col("_g") == 0, "station").when(F.col("_g") == 1, "landmark").otherwise("total")
     return rolled.select(level.alias("level"), "landmark", "start_terminal", "trips", "total_duration")
+
+
+# ---------------------------------------------------------------- SQL statements
+# Each states in SQL (over the line tables) what the job of the same name returns.
+
+_T = f"WITH trips AS ({TRIPS_SQL})"
+_TS = f"WITH trips AS ({TRIPS_SQL}), stations AS ({STATIONS_SQL})"
+_BUSIEST = """
+  SELECT bike_id, CAST(sum(duration) AS BIGINT) AS total_duration
+  FROM trips GROUP BY bike_id ORDER BY total_duration DESC, bike_id LIMIT 1
+"""
+
+BUSIEST_BIKE_SQL = f"{_T} {_BUSIEST}"
+
+BUSIEST_BIKE_ROUTE_SQL = f"""{_T}, best AS ({_BUSIEST})
+SELECT row_number() OVER (ORDER BY start_date, trip_id, file, line_no) AS seq,
+       trip_id, start_station, start_date, end_station, end_date
+FROM trips WHERE bike_id = (SELECT bike_id FROM best)
+"""
+
+TRIPS_OF_BUSIEST_BIKE_SQL = f"""{_T}, best AS ({_BUSIEST})
+SELECT * FROM trips WHERE bike_id = (SELECT bike_id FROM best)
+"""
+
+BIKE_COUNT_SQL = f"{_T} SELECT count(DISTINCT bike_id) AS bike_count FROM trips"
+
+BIKE_DURATION_RANKING_SQL = f"""{_T}
+SELECT bike_id, trips, total_duration,
+       CAST(row_number() OVER (ORDER BY total_duration DESC, bike_id) AS INTEGER) AS rank
+FROM (SELECT bike_id, count(*) AS trips, CAST(sum(duration) AS BIGINT) AS total_duration
+      FROM trips GROUP BY bike_id)
+"""
+
+BIKE_MONTHLY_USAGE_SQL = f"""{_T}
+SELECT bike_id, CAST(date_trunc('month', start_date) AS DATE) AS month,
+       count(*) AS trips, CAST(sum(duration) AS BIGINT) AS total_duration
+FROM trips GROUP BY 1, 2
+"""
+
+TOP_BIKES_PER_MONTH_SQL = f"""
+SELECT month, CAST(rank AS INTEGER) AS rank, bike_id, total_duration FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY total_duration DESC, bike_id) AS rank
+  FROM ({BIKE_MONTHLY_USAGE_SQL})
+) WHERE rank <= 3
+"""
+
+BIKE_IDLE_GAPS_SQL = f"""{_T}
+SELECT file, line_no, bike_id, trip_id,
+  lag(trip_id) OVER w AS prev_trip_id,
+  date_diff('minute', lag(end_date) OVER w, start_date) AS gap_minutes
+FROM trips
+WINDOW w AS (PARTITION BY bike_id ORDER BY start_date, trip_id, file, line_no)
+"""
+
+BIKE_RELOCATIONS_SQL = f"""{_T}
+SELECT file, line_no, bike_id, prev_trip_id, trip_id, from_terminal, to_terminal,
+       moved_after, moved_before
+FROM (
+  SELECT file, line_no, bike_id, trip_id,
+    lag(trip_id) OVER w AS prev_trip_id,
+    lag(end_terminal) OVER w AS from_terminal,
+    start_terminal AS to_terminal,
+    lag(end_date) OVER w AS moved_after,
+    start_date AS moved_before
+  FROM trips
+  WINDOW w AS (PARTITION BY bike_id ORDER BY start_date, trip_id, file, line_no)
+)
+WHERE prev_trip_id IS NOT NULL AND from_terminal <> to_terminal
+"""
+
+HEAVY_USERS_SQL = f"""{_T}
+SELECT zip_code, CAST(sum(duration) AS BIGINT) AS total_duration
+FROM trips GROUP BY zip_code HAVING sum(duration) > 10800
+"""
+
+HEAVY_USERS_BY_MONTH_SQL = f"""{_T}
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS month, zip_code,
+       CAST(sum(duration) AS BIGINT) AS total_duration
+FROM trips GROUP BY 1, 2 HAVING sum(duration) > 10800
+"""
+
+SUBSCRIPTION_DURATION_STATS_SQL = f"""{_T}
+SELECT subscription_type, count(*) AS trips, CAST(sum(duration) AS BIGINT) AS total_duration,
+       CAST(sum(duration) AS BIGINT) // count(*) AS avg_duration,
+       min(duration) AS min_duration, max(duration) AS max_duration
+FROM trips GROUP BY subscription_type
+"""
+
+DAILY_TRIP_COUNTS_SQL = f"""{_T}
+SELECT CAST(start_date AS DATE) AS day, count(*) AS trips,
+       CAST(sum(duration) AS BIGINT) AS total_duration,
+       count(*) FILTER (WHERE subscription_type = 'Subscriber') AS subscriber_trips,
+       count(*) FILTER (WHERE subscription_type = 'Customer') AS customer_trips
+FROM trips GROUP BY 1
+"""
+
+OVERLONG_TRIPS_SQL = f"""{_T}
+SELECT file, line_no, trip_id, bike_id, duration, start_date, start_terminal, end_terminal
+FROM trips WHERE duration > 86400
+"""
+
+AVG_DURATION_BY_STATION_SQL = f"""{_T}
+SELECT start_station, CAST(sum(duration) AS BIGINT) // count(*) AS avg_duration
+FROM trips GROUP BY start_station
+"""
+
+STATION_AVERAGE_PREVIEW_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY start_station) AS INTEGER) AS pos, start_station, avg_duration
+FROM ({AVG_DURATION_BY_STATION_SQL}) ORDER BY start_station LIMIT 3
+"""
+
+STATION_TRIP_COUNTS_SQL = f"""{_TS}
+SELECT (SELECT count(*) FROM trips WHERE start_terminal IN (SELECT station_id FROM stations)) AS start_trips,
+       (SELECT count(*) FROM trips WHERE end_terminal IN (SELECT station_id FROM stations)) AS end_trips
+"""
+
+ROUND_TRIP_SHARE_SQL = f"""{_T}
+SELECT start_terminal, count(*) AS trips,
+       count(*) FILTER (WHERE end_terminal = start_terminal) AS round_trips,
+       CAST(count(*) FILTER (WHERE end_terminal = start_terminal) AS DOUBLE) / count(*) AS share
+FROM trips GROUP BY start_terminal
+"""
+
+HOURLY_STATION_DEMAND_SQL = f"""{_T}
+SELECT start_terminal, CAST(hour(start_date) AS INTEGER) AS hour, count(*) AS starts,
+       count(DISTINCT CAST(start_date AS DATE)) AS active_days
+FROM trips GROUP BY 1, 2
+"""
+
+STATION_NET_FLOW_SQL = f"""{_T}
+SELECT terminal, day, CAST(sum(dep) AS BIGINT) AS departures, CAST(sum(arr) AS BIGINT) AS arrivals,
+       CAST(sum(arr) - sum(dep) AS BIGINT) AS net
+FROM (
+  SELECT start_terminal AS terminal, CAST(start_date AS DATE) AS day, 1 AS dep, 0 AS arr FROM trips
+  UNION ALL
+  SELECT end_terminal, CAST(end_date AS DATE), 0, 1 FROM trips
+) GROUP BY 1, 2
+"""
+
+STATION_NAME_VARIANTS_SQL = f"""{_T}, uses AS (
+  SELECT start_terminal AS terminal, start_station AS name, start_date AS used_at FROM trips
+  UNION ALL SELECT end_terminal, end_station, end_date FROM trips
+), names AS (
+  SELECT terminal, name, count(*) AS uses, min(used_at) AS first_seen, max(used_at) AS last_seen
+  FROM uses GROUP BY 1, 2
+)
+SELECT * FROM names WHERE terminal IN (SELECT terminal FROM names GROUP BY 1 HAVING count(*) >= 2)
+"""
+
+TOP_ROUTES_SQL = f"""{_T}
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, start_terminal, end_terminal) AS INTEGER) AS rank,
+       start_terminal, end_terminal, trips, avg_duration
+FROM (SELECT start_terminal, end_terminal, count(*) AS trips,
+             CAST(sum(duration) AS BIGINT) // count(*) AS avg_duration
+      FROM trips GROUP BY 1, 2)
+ORDER BY rank LIMIT 10
+"""
+
+FARTHEST_STATIONS_SQL = f"""{_TS}
+SELECT a.station_id AS station_a, b.station_id AS station_b,
+       sqrt((a.lat - b.lat) * (a.lat - b.lat) + (a.lon - b.lon) * (a.lon - b.lon)) AS distance
+FROM stations a JOIN stations b ON a.station_id <= b.station_id
+ORDER BY distance DESC, station_a, station_b LIMIT 1
+"""
+
+STATION_PAIR_DISTANCES_SQL = f"""{_TS}
+SELECT a.station_id AS station_a, b.station_id AS station_b,
+       sqrt((a.lat - b.lat) * (a.lat - b.lat) + (a.lon - b.lon) * (a.lon - b.lon)) AS distance
+FROM stations a JOIN stations b ON a.station_id < b.station_id
+"""
+
+NEAREST_STATIONS_SQL = f"""{_TS}
+SELECT station_id, CAST(rank AS INTEGER) AS rank, neighbor_id, distance FROM (
+  SELECT a.station_id, b.station_id AS neighbor_id,
+         sqrt((a.lat - b.lat) * (a.lat - b.lat) + (a.lon - b.lon) * (a.lon - b.lon)) AS distance,
+         row_number() OVER (PARTITION BY a.station_id ORDER BY
+           sqrt((a.lat - b.lat) * (a.lat - b.lat) + (a.lon - b.lon) * (a.lon - b.lon)), b.station_id) AS rank
+  FROM stations a JOIN stations b ON a.station_id <> b.station_id
+) WHERE rank <= 3
+"""
+
+_TRIPS_WITH_STATIONS = """
+SELECT t.*, s.name AS start_name, s.landmark AS start_landmark,
+       e.name AS end_name, e.landmark AS end_landmark,
+       sqrt((s.lat - e.lat) * (s.lat - e.lat) + (s.lon - e.lon) * (s.lon - e.lon)) AS distance
+FROM trips t
+LEFT JOIN stations s ON t.start_terminal = s.station_id
+LEFT JOIN stations e ON t.end_terminal = e.station_id
+"""
+
+TRIPS_WITH_STATIONS_SQL = f"""{_TS}
+SELECT file, line_no, trip_id, start_terminal, start_name, start_landmark, end_terminal,
+       end_name, end_landmark, distance
+FROM ({_TRIPS_WITH_STATIONS})
+"""
+
+DISTANCE_BY_SUBSCRIPTION_SQL = f"""{_TS}
+SELECT subscription_type, count(*) AS trips, avg(distance) AS avg_distance, max(distance) AS max_distance
+FROM ({_TRIPS_WITH_STATIONS}) WHERE distance IS NOT NULL GROUP BY subscription_type
+"""
+
+TRIPS_WITHOUT_STATION_SQL = f"""{_TS}
+SELECT file, line_no, trip_id, start_terminal, end_terminal,
+  CASE WHEN s IS NULL AND e IS NULL THEN 'both' WHEN s IS NULL THEN 'start' ELSE 'end' END AS missing
+FROM (
+  SELECT t.*, s.station_id AS s, e.station_id AS e FROM trips t
+  LEFT JOIN stations s ON t.start_terminal = s.station_id
+  LEFT JOIN stations e ON t.end_terminal = e.station_id
+) WHERE s IS NULL OR e IS NULL
+"""
+
+TRIPS_PER_DOCK_SQL = f"""{_TS}
+SELECT s.station_id, d.day, d.starts, s.dock_count,
+       CASE WHEN s.dock_count <> 0 THEN CAST(d.starts AS DOUBLE) / s.dock_count END AS starts_per_dock
+FROM (SELECT start_terminal, CAST(start_date AS DATE) AS day, count(*) AS starts
+      FROM trips GROUP BY 1, 2) d
+JOIN stations s ON d.start_terminal = s.station_id
+"""
+
+LANDMARK_USAGE_ROLLUP_SQL = f"""{_TS}
+SELECT CASE grouping(s.landmark, t.start_terminal) WHEN 0 THEN 'station' WHEN 1 THEN 'landmark'
+            ELSE 'total' END AS level,
+       s.landmark, t.start_terminal, count(*) AS trips, CAST(sum(t.duration) AS BIGINT) AS total_duration
+FROM trips t JOIN stations s ON t.start_terminal = s.station_id
+GROUP BY ROLLUP (s.landmark, t.start_terminal)
+"""

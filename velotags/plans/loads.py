@@ -20,7 +20,8 @@ from velotags.sources.lines import POST_LINES, STATION_LINES, TRIP_LINES, read_l
 from velotags.sources.posts import POST_COLUMNS, classify_post_lines
 from velotags.sources.sinks import new_run_folder
 from velotags.sources.stations import STATION_COLUMNS, classify_station_lines
-from velotags.sources.trips import TRIP_COLUMNS, TRIP_FIELDS, classify_trip_lines
+from velotags.sources.stations import STATION_ROWS_SQL
+from velotags.sources.trips import TRIP_COLUMNS, TRIP_FIELDS, TRIPS_SQL, classify_trip_lines
 
 ROW = "row"
 QUARANTINE = "quarantine"
@@ -264,3 +265,62 @@ def late_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         "batch_first_day",
         F.datediff("batch_first_day", "_d").alias("days_late"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+# Each states in SQL (over the line tables) what the job of the same name returns.
+
+INGEST_TRIPS_SQL = TRIPS_SQL
+
+INGEST_STATIONS_SQL = STATION_ROWS_SQL
+
+LOAD_TRIPS_UPSERT_SQL = f"""
+SELECT trip_id, file, line_no, duration, start_date, start_station, start_terminal, end_date,
+       end_station, end_terminal, bike_id, subscription_type, zip_code
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY file DESC, line_no DESC) AS rn
+  FROM ({TRIPS_SQL})
+) WHERE rn = 1
+"""
+
+TRIP_CORRECTIONS_SQL = f"""
+WITH trips AS ({TRIPS_SQL}),
+latest AS (
+  SELECT trip_id, file AS latest_file, line_no AS latest_line_no, duration AS latest_duration
+  FROM (SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY file DESC, line_no DESC) AS rn
+        FROM trips) WHERE rn = 1
+),
+counts AS (
+  SELECT trip_id,
+    count(DISTINCT (duration, start_date, start_station, start_terminal, end_date, end_station,
+                    end_terminal, bike_id, subscription_type, zip_code)) AS versions,
+    count(*) AS lines
+  FROM trips GROUP BY trip_id
+)
+SELECT c.trip_id, c.versions, c.lines, l.latest_file, l.latest_line_no, l.latest_duration
+FROM counts c JOIN latest l USING (trip_id) WHERE c.versions > 1
+"""
+
+DUPLICATE_TRIP_LINES_SQL = """
+SELECT value, count(*) AS copies, min(pos).file AS first_file, min(pos).line_no AS first_line_no
+FROM (SELECT value, {'file': file, 'line_no': line_no} AS pos FROM trip_lines)
+WHERE value <> '' GROUP BY value HAVING count(*) >= 2
+"""
+
+LATE_TRIP_LINES_SQL = f"""
+WITH trips AS ({TRIPS_SQL}),
+files AS (
+  SELECT file, regexp_extract(file, '^(.*)/[^/]*$', 1) AS folder,
+         try_strptime(regexp_extract(file, '_([0-9]{{8}})[.]csv$', 1), '%Y%m%d')::DATE AS last_day
+  FROM (SELECT DISTINCT file FROM trip_lines)
+  WHERE regexp_matches(file, '_[0-9]{{8}}[.]csv$')
+),
+batches AS (
+  SELECT file, lag(last_day) OVER (PARTITION BY folder ORDER BY file) + 1 AS batch_first_day
+  FROM files WHERE last_day IS NOT NULL
+)
+SELECT t.file, t.line_no, t.trip_id, t.start_date, b.batch_first_day,
+       CAST(b.batch_first_day - CAST(t.start_date AS DATE) AS INTEGER) AS days_late
+FROM trips t JOIN batches b USING (file)
+WHERE CAST(t.start_date AS DATE) < b.batch_first_day
+"""

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from velotags.sources.lines import LINE_TABLES, POST_LINES, TRIP_LINES, read_lines
-from velotags.sources.posts import classify_post_lines
-from velotags.sources.trips import classify_trip_lines
+from velotags.sources.posts import POST_ROWS_SQL, classify_post_lines
+from velotags.sources.trips import TRIP_LINE_REASONS_SQL, classify_trip_lines
 
 
 def _all_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,37 @@ def validate_post_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
         F.count_if(ok & (F.col("tags") == "")).alias("empty_tags"),
     )
+
+
+# ---------------------------------------------------------------- SQL statements
+# Each states in SQL (over the line tables) what the job of the same name returns.
+
+_ALL_LINES = " UNION ALL ".join(
+    f"SELECT '{t}' AS \"table\", file, line_no, value FROM {t}" for t in LINE_TABLES
+)
+
+FILE_LINE_COUNTS_SQL = f"""
+SELECT "table", file, count(*) AS lines, count(*) FILTER (WHERE value = '') AS empty_lines,
+       CAST(max(length(value)) AS INTEGER) AS max_chars
+FROM ({_ALL_LINES}) GROUP BY 1, 2
+"""
+
+FILE_FIRST_LINES_SQL = f"""
+SELECT "table", file, value AS first_line FROM ({_ALL_LINES}) WHERE line_no = 0
+"""
+
+VALIDATE_TRIP_LINES_SQL = f"""
+SELECT file, reason, count(*) AS lines FROM ({TRIP_LINE_REASONS_SQL}) GROUP BY 1, 2
+"""
+
+VALIDATE_POST_LINES_SQL = f"""
+SELECT file,
+  count(*) FILTER (WHERE NOT row_line) AS framing_lines,
+  count(*) FILTER (WHERE row_line) AS row_lines,
+  count(*) FILTER (WHERE malformed) AS malformed_rows,
+  count(*) FILTER (WHERE row_line AND NOT malformed AND creation_date IS NULL) AS missing_date,
+  count(*) FILTER (WHERE row_line AND NOT malformed AND post_type = '1' AND tags IS NULL)
+    AS questions_missing_tags,
+  count(*) FILTER (WHERE row_line AND NOT malformed AND tags = '') AS empty_tags
+FROM ({POST_ROWS_SQL}) GROUP BY file
+"""

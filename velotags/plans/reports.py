@@ -17,9 +17,14 @@ from velotags.operators.sampling import head_of_blocks
 from velotags.operators.sketches import frequent_values
 from velotags.operators.topk import top_k_per_group
 from velotags.plans import inputs
-from velotags.sources.languages import ingest_language_lines, language_set
+from velotags.sources.languages import (
+    LANGUAGE_ROWS_SQL,
+    LANGUAGES_SQL,
+    ingest_language_lines,
+    language_set,
+)
 from velotags.sources.lines import LANGUAGE_LINES, POST_LINES, read_lines
-from velotags.sources.posts import parse_posts, tag_occurrences
+from velotags.sources.posts import POST_ROWS_SQL, POST_TAGS_SQL, POSTS_SQL, parse_posts, tag_occurrences
 from velotags.sources.sinks import new_run_folder
 
 REPORT_YEARS = (2010, 2020)
@@ -310,3 +315,132 @@ def languages_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct language set later jobs match tags against."""
     return language_set(ingest_languages(spark, data_dir))
 
+
+
+# ---------------------------------------------------------------- SQL statements
+# Each states in SQL (over the line tables) what the job of the same name returns.
+
+_PL = f"WITH post_tags AS ({POST_TAGS_SQL}), languages AS ({LANGUAGES_SQL})"
+_COUNTS = """
+  SELECT year, tag AS language, count(*) AS count FROM post_tags
+  WHERE tag IN (SELECT language FROM languages) GROUP BY 1, 2
+"""
+
+
+def _top_sql(counts: str, lo: int, hi: int, k: int) -> str:
+    return f"""
+SELECT year AS "Year", language AS "Language", count AS "Count" FROM (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY count DESC, language) AS rn
+  FROM ({counts}) WHERE year BETWEEN {lo} AND {hi}
+) WHERE rn <= {k}
+ORDER BY "Year", "Count" DESC, "Language"
+"""
+
+
+LANGUAGE_COUNTS_BY_YEAR_SQL = f"{_PL} {_COUNTS}"
+
+TOP_LANGUAGES_SQL = f"{_PL} {_top_sql(_COUNTS, 2010, 2020, 10)}"
+
+_SAMPLED_POST_TAGS = POST_TAGS_SQL.replace(
+    "FROM post_lines", "FROM (SELECT * FROM post_lines WHERE line_no % 10000 < 1000)"
+)
+TOP_LANGUAGES_SAMPLED_SQL = (
+    f"WITH post_tags AS ({_SAMPLED_POST_TAGS}), languages AS ({LANGUAGES_SQL}) "
+    f"{_top_sql(_COUNTS, 2008, 2019, 5)}"
+)
+
+POST_HEAD_SAMPLE_SQL = "SELECT file, line_no, value FROM post_lines WHERE line_no % 10000 < 1000"
+
+EXPORT_POST_TAGS_SQL = f"SELECT year, tag FROM ({POST_TAGS_SQL})"
+
+TAG_COUNTS_BY_YEAR_SQL = f"SELECT year, tag, count(*) AS count FROM ({POST_TAGS_SQL}) GROUP BY 1, 2"
+
+TOP_LANGUAGES_FOR_LATEST_YEAR_SQL = f"""{_PL}, counts AS ({_COUNTS})
+SELECT CAST(row_number() OVER (ORDER BY count DESC, language) AS INTEGER) AS rank, language, count
+FROM counts WHERE year = (SELECT max(year) FROM counts)
+ORDER BY count DESC, language LIMIT 10
+"""
+
+LANGUAGE_SHARE_BY_YEAR_SQL = f"""{_PL}, counts AS ({_COUNTS}),
+totals AS (SELECT year, count(*) AS year_tags FROM post_tags GROUP BY year)
+SELECT c.year, c.language, c.count, t.year_tags, CAST(c.count AS DOUBLE) / t.year_tags AS share
+FROM counts c JOIN totals t USING (year)
+"""
+
+LANGUAGE_RANK_CHANGES_SQL = f"""{_PL}, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY year ORDER BY count DESC, language) AS rank
+  FROM ({_COUNTS})
+)
+SELECT a.year AS "Year", a.language AS "Language", CAST(a.rank AS INTEGER) AS rank,
+       CAST(b.rank AS INTEGER) AS prev_rank, CAST(b.rank - a.rank AS INTEGER) AS change
+FROM ranked a LEFT JOIN ranked b ON b.year = a.year - 1 AND b.language = a.language
+WHERE a.year BETWEEN 2010 AND 2020 AND a.rank <= 10
+"""
+
+LANGUAGE_FIRST_YEAR_SQL = f"""{_PL}
+SELECT language, min(year) AS first_year, max(year) AS last_year, CAST(sum(count) AS BIGINT) AS occurrences
+FROM ({_COUNTS}) GROUP BY language
+"""
+
+REPORT_TEXT_LINES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY "Year", "Count" DESC, "Language") AS INTEGER) AS pos,
+       CAST("Year" AS VARCHAR) || ' ' || "Language" || ' ' || CAST("Count" AS VARCHAR) AS line
+FROM ({TOP_LANGUAGES_SQL})
+"""
+
+UNMATCHED_TAGS_SQL = f"""{_PL}
+SELECT tag, count(*) AS occurrences, min(year) AS first_year, max(year) AS last_year
+FROM post_tags WHERE tag NOT IN (SELECT language FROM languages) GROUP BY tag
+"""
+
+TAG_CASE_VARIANTS_SQL = f"""{_PL}
+SELECT tag, lower(tag) AS language, count(*) AS occurrences
+FROM post_tags
+WHERE tag NOT IN (SELECT language FROM languages) AND lower(tag) IN (SELECT language FROM languages)
+GROUP BY tag
+"""
+
+TAG_COOCCURRENCE_SQL = f"""
+WITH tags AS (SELECT DISTINCT file, line_no, year, tag FROM ({POST_TAGS_SQL}))
+SELECT a.year, a.tag AS tag_a, b.tag AS tag_b, count(*) AS posts
+FROM tags a JOIN tags b ON a.file = b.file AND a.line_no = b.line_no AND a.tag < b.tag
+GROUP BY 1, 2, 3
+"""
+
+TAGS_PER_POST_SQL = f"""
+SELECT year, CAST(len(regexp_extract_all(tags, '<([^<>]+)>', 1)) AS INTEGER) AS n_tags, count(*) AS posts
+FROM (
+  SELECT tags,
+    CASE WHEN regexp_full_match(substr(creation_date, 1, 4), '-?[0-9]+')
+         THEN TRY_CAST(substr(creation_date, 1, 4) AS INTEGER) END AS year
+  FROM ({POSTS_SQL}) WHERE creation_date IS NOT NULL AND tags IS NOT NULL
+) WHERE year IS NOT NULL GROUP BY 1, 2
+"""
+
+APPROX_DISTINCT_TAGS_EXACT_SQL = f"""
+SELECT year, count(*) AS occurrences, count(DISTINCT tag) AS approx_distinct_tags
+FROM ({POST_TAGS_SQL}) GROUP BY year
+"""
+
+DUPLICATE_POSTS_SQL = f"""
+SELECT post_id, count(*) AS copies, min(value) = max(value) AS identical
+FROM ({POST_ROWS_SQL}) WHERE row_line AND NOT malformed AND post_id IS NOT NULL
+GROUP BY post_id HAVING count(*) >= 2
+"""
+
+POSTS_BY_MONTH_SQL = f"""
+SELECT substr(creation_date, 1, 7) AS month, count(*) AS posts,
+       count(*) FILTER (WHERE post_type = '1') AS questions,
+       count(*) FILTER (WHERE post_type = '2') AS answers
+FROM ({POST_ROWS_SQL}) WHERE row_line AND NOT malformed AND creation_date IS NOT NULL
+GROUP BY 1
+"""
+
+INGEST_LANGUAGES_SQL = LANGUAGE_ROWS_SQL
+
+INGEST_POSTS_SQL = POSTS_SQL
+
+LANGUAGE_LIST_DUPLICATES_SQL = f"""
+SELECT language, count(*) AS entries, min(line_no) AS first_line_no
+FROM ({LANGUAGE_ROWS_SQL}) GROUP BY language HAVING count(*) >= 2
+"""

@@ -31,3 +31,17 @@ def ingest_language_lines(lines: DataFrame, skip_lines: int = SKIP_LINES) -> Dat
 def language_set(language_rows: DataFrame) -> DataFrame:
     """Distinct language names, so a repeated entry never multiplies a match."""
     return language_rows.select("language").distinct()
+
+
+# What ingest_languages returns, in SQL over ``language_lines``.
+LANGUAGE_ROWS_SQL = """
+SELECT file, line_no, lower(f[1]) AS language
+FROM (
+  SELECT file, line_no, string_split(regexp_replace(value, ',+$', ''), ',') AS f
+  FROM language_lines WHERE line_no >= 2
+)
+WHERE len(f) = 2
+"""
+
+# The distinct language set.
+LANGUAGES_SQL = f"SELECT DISTINCT language FROM ({LANGUAGE_ROWS_SQL})"

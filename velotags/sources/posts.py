@@ -89,3 +89,55 @@ def tag_occurrences(posts: DataFrame) -> DataFrame:
     return dated.filter(F.col("year").isNotNull()).select(
         "file", "line_no", "year", F.explode(split_tags(F.col("tags"))).alias("tag")
     )
+
+
+# Well-formed post rows in SQL over ``post_lines``. Without an XML parser the
+# SQL recognises the shape the dump uses: a self-closing <row> element whose
+# attributes are double-quoted and hold only the five named entities and
+# character references. Attribute values are decoded the same way.
+_ATTRIBUTE_VALUE = r"""([^"<&]|&(lt|gt|amp|quot|apos|#[0-9]+|#x[0-9a-fA-F]+);)*"""
+_ROW_ELEMENT = r"""\s*<row(\s+[A-Za-z_:][A-Za-z0-9_:.-]*\s*=\s*"__VALUE__")*\s*/>\s*""".replace(
+    "__VALUE__", _ATTRIBUTE_VALUE
+)
+
+
+def _attribute_sql(name: str) -> str:
+    raw = f"""regexp_extract(value, '\\s{name}\\s*=\\s*"([^"]*)"', 1)"""
+    decoded = (
+        f"replace(replace(replace(replace(replace({raw}, '&lt;', '<'), '&gt;', '>'), "
+        f"'&quot;', '\"'), '&apos;', ''''), '&amp;', '&')"
+    )
+    present = f"""regexp_matches(value, '\\s{name}\\s*=\\s*"')"""
+    return f"CASE WHEN {present} THEN {decoded} END"
+
+
+POST_ROWS_SQL = f"""
+SELECT file, line_no, value,
+  regexp_matches(value, '^\\s*<row\\s') AS row_line,
+  regexp_matches(value, '^\\s*<row\\s') AND NOT regexp_full_match(value, '{_ROW_ELEMENT}') AS malformed,
+  CASE WHEN regexp_full_match({_attribute_sql('Id')}, '-?[0-9]+')
+       THEN TRY_CAST({_attribute_sql('Id')} AS BIGINT) END AS post_id,
+  {_attribute_sql('PostTypeId')} AS post_type,
+  {_attribute_sql('CreationDate')} AS creation_date,
+  {_attribute_sql('Tags')} AS tags
+FROM post_lines
+"""
+
+# What ingest_posts returns.
+POSTS_SQL = f"""
+SELECT file, line_no, post_id, creation_date, tags
+FROM ({POST_ROWS_SQL}) WHERE row_line AND NOT malformed
+"""
+
+# Tag occurrences (file, line_no, year, tag) of dated, tagged posts.
+POST_TAGS_SQL = f"""
+SELECT file, line_no, year, unnest(regexp_extract_all(tags, '<([^<>]+)>', 1)) AS tag
+FROM (
+  SELECT file, line_no, tags,
+    CASE WHEN regexp_full_match(substr(creation_date, 1, 4), '-?[0-9]+')
+         THEN TRY_CAST(substr(creation_date, 1, 4) AS INTEGER) END AS year
+  FROM ({POSTS_SQL})
+  WHERE creation_date IS NOT NULL AND tags IS NOT NULL
+)
+WHERE year IS NOT NULL
+"""

@@ -87,3 +87,33 @@ def unique_stations(station_rows: DataFrame) -> DataFrame:
 def parse_stations(lines: DataFrame) -> DataFrame:
     """Stations as the jobs use them: valid lines, one row per station_id."""
     return unique_stations(ingest_station_lines(lines).stations)
+
+
+# What ingest_stations returns (one row per valid line), in SQL over ``station_lines``.
+STATION_ROWS_SQL = """
+SELECT file, line_no, station_id, name, lat, lon, dock_count, landmark, installation,
+       CAST(NULL AS VARCHAR) AS notes
+FROM (
+  SELECT file, line_no, len(f) AS n,
+    CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS INTEGER) END AS station_id,
+    f[2] AS name,
+    CASE WHEN regexp_full_match(f[3], '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f[3] AS DOUBLE) END AS lat,
+    CASE WHEN regexp_full_match(f[4], '-?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN TRY_CAST(f[4] AS DOUBLE) END AS lon,
+    CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS dock_count,
+    f[6] AS landmark,
+    f[7] AS installation
+  FROM (SELECT file, line_no, string_split(value, ',') AS f FROM station_lines)
+)
+WHERE n >= 7 AND station_id IS NOT NULL AND lat IS NOT NULL AND lon IS NOT NULL
+  AND dock_count IS NOT NULL
+"""
+
+# Stations as the jobs use them: one per station_id, the lowest (file, line_no).
+STATIONS_SQL = f"""
+SELECT station_id, name, lat, lon, dock_count, landmark, installation, notes
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY file, line_no) AS rn
+  FROM ({STATION_ROWS_SQL})
+)
+WHERE rn = 1
+"""

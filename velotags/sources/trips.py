@@ -111,3 +111,46 @@ def ingest_trip_lines(lines: DataFrame) -> TripIngest:
 def parse_trips(lines: DataFrame) -> DataFrame:
     """The valid trips of ``lines``, one row per valid line, repeats included."""
     return ingest_trip_lines(lines).trips
+
+
+# What ingest_trips returns, stated in SQL over the ``trip_lines`` table.
+TRIPS_SQL = """
+SELECT file, line_no, trip_id, duration, start_date, start_station, start_terminal,
+       end_date, end_station, end_terminal, bike_id, subscription_type, zip_code
+FROM (
+  SELECT file, line_no, value, len(f) AS n,
+    CASE WHEN regexp_full_match(f[1], '-?[0-9]+') THEN TRY_CAST(f[1] AS BIGINT) END AS trip_id,
+    CASE WHEN regexp_full_match(f[2], '-?[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS duration,
+    CASE WHEN regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{1,2}')
+         THEN try_strptime(f[3], '%Y-%m-%d %H:%M') END AS start_date,
+    f[4] AS start_station,
+    CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS INTEGER) END AS start_terminal,
+    CASE WHEN regexp_full_match(f[6], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{1,2}')
+         THEN try_strptime(f[6], '%Y-%m-%d %H:%M') END AS end_date,
+    f[7] AS end_station,
+    CASE WHEN regexp_full_match(f[8], '-?[0-9]+') THEN TRY_CAST(f[8] AS INTEGER) END AS end_terminal,
+    CASE WHEN regexp_full_match(f[9], '-?[0-9]+') THEN TRY_CAST(f[9] AS INTEGER) END AS bike_id,
+    f[10] AS subscription_type,
+    f[11] AS zip_code
+  FROM (SELECT file, line_no, value, string_split(value, ',') AS f FROM trip_lines)
+)
+WHERE value <> '' AND n >= 11 AND trip_id IS NOT NULL AND duration IS NOT NULL
+  AND start_date IS NOT NULL AND start_terminal IS NOT NULL AND end_date IS NOT NULL
+  AND end_terminal IS NOT NULL AND bike_id IS NOT NULL
+"""
+
+# Every trip line with its validation reason, in SQL over ``trip_lines``.
+TRIP_LINE_REASONS_SQL = """
+SELECT file, line_no, value,
+  CASE WHEN value = '' THEN 'empty'
+       WHEN len(f) < 11 THEN 'short'
+       WHEN NOT coalesce(regexp_full_match(f[1], '-?[0-9]+') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL, false) THEN 'bad_number'
+       WHEN NOT coalesce(regexp_full_match(f[2], '-?[0-9]+') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL, false) THEN 'bad_number'
+       WHEN NOT coalesce(regexp_full_match(f[3], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{1,2}') AND try_strptime(f[3], '%Y-%m-%d %H:%M') IS NOT NULL, false) THEN 'bad_time'
+       WHEN NOT coalesce(regexp_full_match(f[5], '-?[0-9]+') AND TRY_CAST(f[5] AS INTEGER) IS NOT NULL, false) THEN 'bad_number'
+       WHEN NOT coalesce(regexp_full_match(f[6], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{1,2}') AND try_strptime(f[6], '%Y-%m-%d %H:%M') IS NOT NULL, false) THEN 'bad_time'
+       WHEN NOT coalesce(regexp_full_match(f[8], '-?[0-9]+') AND TRY_CAST(f[8] AS INTEGER) IS NOT NULL, false) THEN 'bad_number'
+       WHEN NOT coalesce(regexp_full_match(f[9], '-?[0-9]+') AND TRY_CAST(f[9] AS INTEGER) IS NOT NULL, false) THEN 'bad_number'
+       ELSE 'ok' END AS reason
+FROM (SELECT file, line_no, value, string_split(value, ',') AS f FROM trip_lines)
+"""
