@@ -46,3 +46,22 @@ def whole_minutes_between(earlier: Column, later: Column) -> Column:
     Both inputs are minute-precision, so the difference is exact.
     """
     return F.timestamp_diff("MINUTE", earlier, later)
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def local_to_instant(ts: Column) -> Column:
+    """Read a TIMESTAMP_NTZ wall-clock time as that instant in UTC (a TIMESTAMP).
+
+    Streaming watermarks need TIMESTAMP event times. Counting seconds from an
+    NTZ epoch keeps the conversion free of the session time zone, so windows
+    still start on the wall-clock hour and half hour.
+    """
+    seconds = F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
+    return F.timestamp_seconds(seconds)
+
+
+def instant_to_local(ts: Column) -> Column:
+    """Inverse of :func:`local_to_instant`: a UTC instant back to a wall-clock TIMESTAMP_NTZ."""
+    return F.timestamp_add("SECOND", F.unix_seconds(ts), F.lit(_EPOCH).cast("timestamp_ntz"))

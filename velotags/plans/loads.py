@@ -51,22 +51,34 @@ _TRIP_STORE = (
 )
 
 
-def load_trip_lines(lines: DataFrame, out_dir: str) -> None:
-    """Parse trip lines and write ``out_dir`` with trips and quarantined lines.
+TRIP_STORE_SCHEMA = _TRIP_STORE + ", kind STRING"
 
-    Valid rows keep their 11 typed fields; quarantined rows keep the raw value
-    and the reason (empty, short, bad_number, bad_time).
+
+def split_trip_lines(lines: DataFrame) -> DataFrame:
+    """Trip lines as stored: typed fields for valid rows, raw value and reason otherwise.
+
+    ``kind`` is ``row`` or ``quarantine``; writers partition by it so one pass
+    fills both tables.
     """
     classified = classify_trip_lines(lines)
     ok = F.col("reason") == "ok"
-    stored = classified.select(
+    return classified.select(
         "file",
         "line_no",
         F.when(~ok, F.col("value")).alias("value"),
         F.when(~ok, F.col("reason")).alias("reason"),
         *[F.when(ok, F.col(c)).alias(c) for c in TRIP_FIELDS],
+        F.when(ok, F.lit(ROW)).otherwise(F.lit(QUARANTINE)).alias("kind"),
     )
-    _write_split(stored, F.col("reason").isNull(), out_dir)
+
+
+def load_trip_lines(lines: DataFrame, out_dir: str) -> None:
+    """Parse trip lines and write ``out_dir`` with trips and quarantined lines.
+
+    Valid rows keep their 11 typed fields; quarantined rows keep the raw value
+    and the reason (empty, short, bad_number, bad_time).
+    """
+    split_trip_lines(lines).write.mode("errorifexists").partitionBy("kind").parquet(out_dir)
 
 
 def read_loaded_trips(spark: SparkSession, out_dir: str) -> DataFrame:
