@@ -5,7 +5,7 @@ key holding a third of the data would stall the job. Here each key's sequence
 is cut into buckets (for trips: the start day) that follow the sort order. The
 window runs per (key, bucket); the only cross-bucket information, the last row
 or the row count of each bucket, is one row per (key, bucket) and is carried
-forward with a second window over that small table.
+forward with a second window over that small set of rows.
 
 The bucket must never decrease along the order: rows of a later bucket always
 sort after rows of an earlier one.
@@ -33,26 +33,33 @@ def with_previous(
 
     Rows are ordered by ``order_cols`` ascending (unique within a key). A key's
     first row gets nulls.
+
+    Within a (key, bucket) the previous row comes from ``lag``. Only the first
+    row of a bucket needs the previous bucket's last row: the first and last
+    rows of every bucket (at most two per bucket) are ranked again per key,
+    where ``lag`` hands each first row the last row before it. The rows then
+    come back together with a union, with no join and no second pass over the
+    input.
     """
     keys = list(key_cols)
+    cols = list(df.columns)
     values = F.struct(*value_cols)
     in_bucket = Window.partitionBy(*keys, bucket_col).orderBy(*order_cols)
-    rows = df.withColumn("_prev", F.lag(values).over(in_bucket))
-
-    last_of_bucket = df.groupBy(*keys, bucket_col).agg(
-        F.max_by(values, F.struct(*order_cols)).alias("_last")
+    ranked = df.select(
+        *cols,
+        F.lag(values).over(in_bucket).alias("_prev"),
+        F.lead(F.lit(1)).over(in_bucket).isNull().alias("_last"),
     )
-    across = Window.partitionBy(*keys).orderBy(bucket_col)
-    carried = last_of_bucket.select(
-        *keys, bucket_col, F.lag("_last").over(across).alias("_carry")
-    )
-    joined = rows.join(carried, [*keys, bucket_col], "left")
-    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
-    out = joined.select(
-        *[F.col(c) for c in df.columns],
-        *[prev[c].alias(prefix + c) for c in value_cols],
+    inner = ranked.filter(F.col("_prev").isNotNull()).select(*cols, "_prev")
+    edges = ranked.filter(F.col("_prev").isNull() | F.col("_last"))
+    by_key = Window.partitionBy(*keys).orderBy(*order_cols)
+    firsts = (
+        edges.select(*cols, "_prev", F.lag(values).over(by_key).alias("_carry"))
+        .filter(F.col("_prev").isNull())
+        .select(*cols, F.col("_carry").alias("_prev"))
     )
-    return out
+    both = inner.unionByName(firsts)
+    return both.select(*cols, *[F.col("_prev")[c].alias(prefix + c) for c in value_cols])
 
 
 def sequence_numbers(
@@ -68,6 +75,7 @@ def sequence_numbers(
     the key's earlier buckets.
     """
     keys = list(key_cols)
+    df = df.repartition(*keys, bucket_col)
     in_bucket = Window.partitionBy(*keys, bucket_col).orderBy(*order_cols)
     rows = df.withColumn("_pos", F.row_number().over(in_bucket))
     counts = df.groupBy(*keys, bucket_col).agg(F.count("*").alias("_n"))

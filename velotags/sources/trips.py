@@ -64,12 +64,14 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
     The reason of an invalid line is the first failing field in field order.
     Output: file, line_no, value, reason and the 11 typed fields (null unless ok).
 
-    The fields are parsed inside a generator (``inline`` of a one-element
-    array). That evaluates the split and every field parse once per line and
-    keeps Catalyst from pushing the validity test, with all its parsing, below
-    a repartition into the scan.
+    The line is split once in a projection and the fields are parsed inside a
+    generator (``inline`` of a one-element array). That evaluates every field
+    parse once per line, keeps the generated code small (compiling it is most
+    of the cost on small inputs) and keeps Catalyst from pushing the validity
+    test, with all its parsing, below a repartition into the scan.
     """
-    fields = split_keep_empty("value")
+    split = lines.select("file", "line_no", "value", split_keep_empty("value").alias("_f"))
+    fields = F.col("_f")
     parsed: list[Column] = [F.size(fields).alias("_n")]
     failures: list[tuple[Column, str]] = []
     for pos, name, kind, type_name in _FIELD_RULES:
@@ -83,7 +85,7 @@ def classify_trip_lines(lines: DataFrame) -> DataFrame:
         else:
             value = text
         parsed.append(value.alias(name))
-    typed = lines.select("file", "line_no", "value", F.inline(F.array(F.struct(*parsed))))
+    typed = split.select("file", "line_no", "value", F.inline(F.array(F.struct(*parsed))))
 
     reason = F.when(F.col("value") == "", "empty").when(F.col("_n") < 11, "short")
     for failed, label in failures:
