@@ -23,3 +23,17 @@ def write_tables(spark: SparkSession, folder: str, tables: dict[str, dict[str, s
     for table, files in tables.items():
         lines_df(spark, files).coalesce(1).write.parquet(os.path.join(folder, f"{table}.parquet"))
     return folder
+
+
+def land(spark: SparkSession, files: dict[str, str], landing_dir: str, start: int = 0) -> None:
+    """Deliver files into a landing folder the way an upstream copy would.
+
+    Each file's lines are written to a staging folder first and then moved
+    into the landing folder whole, in the order given.
+    """
+    os.makedirs(landing_dir, exist_ok=True)
+    for i, (name, text) in enumerate(files.items(), start=start):
+        staging = os.path.join(landing_dir + "_staging", f"{i:05d}")
+        lines_df(spark, {name: text}).coalesce(1).write.parquet(staging)
+        part = sorted(p for p in os.listdir(staging) if p.endswith(".parquet"))[0]
+        os.rename(os.path.join(staging, part), os.path.join(landing_dir, f"{i:05d}.parquet"))
