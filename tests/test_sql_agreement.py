@@ -14,6 +14,9 @@ CASES = [
     ("ingest_posts", loads.ingest_posts, reports.INGEST_POSTS_SQL),
     ("load_trips_upsert", loads.load_trips_upsert, loads.LOAD_TRIPS_UPSERT_SQL),
     ("trip_corrections", loads.trip_corrections, loads.TRIP_CORRECTIONS_SQL),
+    ("trip_quarantine", loads.trip_quarantine, loads.TRIP_QUARANTINE_SQL),
+    ("station_quarantine", loads.station_quarantine, loads.STATION_QUARANTINE_SQL),
+    ("post_quarantine", loads.post_quarantine, loads.POST_QUARANTINE_SQL),
     ("duplicate_trip_lines", loads.duplicate_trip_lines, loads.DUPLICATE_TRIP_LINES_SQL),
     ("late_trip_lines", loads.late_trip_lines, loads.LATE_TRIP_LINES_SQL),
     ("file_line_counts", quality.file_line_counts, quality.FILE_LINE_COUNTS_SQL),

@@ -17,11 +17,17 @@ from pyspark.sql import functions as F
 from velotags.operators.dedup import latest_per_key, repeated_values
 from velotags.operators.joins import bounded_broadcast
 from velotags.sources.lines import POST_LINES, STATION_LINES, TRIP_LINES, read_lines
-from velotags.sources.posts import POST_COLUMNS, classify_post_lines
 from velotags.sources.sinks import new_run_folder
 from velotags.sources.stations import STATION_COLUMNS, classify_station_lines
+from velotags.sources.posts import POST_COLUMNS, POST_ROWS_SQL, classify_post_lines
 from velotags.sources.stations import STATION_ROWS_SQL
-from velotags.sources.trips import TRIP_COLUMNS, TRIP_FIELDS, TRIPS_SQL, classify_trip_lines
+from velotags.sources.trips import (
+    TRIP_COLUMNS,
+    TRIP_FIELDS,
+    TRIP_LINE_REASONS_SQL,
+    TRIPS_SQL,
+    classify_trip_lines,
+)
 
 ROW = "row"
 QUARANTINE = "quarantine"
@@ -279,6 +285,30 @@ def late_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- quarantines
+
+
+def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip line that does not parse, with the first reason it fails."""
+    from velotags.sources.trips import ingest_trip_lines
+
+    return ingest_trip_lines(read_lines(spark, data_dir, TRIP_LINES)).quarantine
+
+
+def station_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station line that does not parse."""
+    from velotags.sources.stations import ingest_station_lines
+
+    return ingest_station_lines(read_lines(spark, data_dir, STATION_LINES)).quarantine
+
+
+def post_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row line of the dump that is not one well-formed element."""
+    from velotags.sources.posts import ingest_post_lines
+
+    return ingest_post_lines(read_lines(spark, data_dir, POST_LINES)).quarantine
+
+
 # ---------------------------------------------------------------- SQL statements
 # Each states in SQL (over the line tables) what the job of the same name returns.
 
@@ -336,3 +366,14 @@ SELECT t.file, t.line_no, t.trip_id, t.start_date, b.batch_first_day,
 FROM trips t JOIN batches b USING (file)
 WHERE CAST(t.start_date AS DATE) < b.batch_first_day
 """
+
+TRIP_QUARANTINE_SQL = f"""
+SELECT file, line_no, value, reason FROM ({TRIP_LINE_REASONS_SQL}) WHERE reason <> 'ok'
+"""
+
+STATION_QUARANTINE_SQL = f"""
+SELECT file, line_no, value FROM station_lines
+WHERE (file, line_no) NOT IN (SELECT (file, line_no) FROM ({STATION_ROWS_SQL}))
+"""
+
+POST_QUARANTINE_SQL = f"SELECT file, line_no, value FROM ({POST_ROWS_SQL}) WHERE malformed"
