@@ -41,3 +41,12 @@ def test_csv_round_trip_through_text(spark, tmp_path):
         ("trips_20130829.csv", 0, 1, "94107"),
         ("trips_20130829.csv", 1, 2, ""),
     ]
+
+
+def test_drop_edge_lines(spark):
+    from tests.lines import lines_df
+    from velotags.sources.lines import drop_edge_lines
+
+    df = lines_df(spark, {"a": "h1\nh2\nh3\nx\ny\nend", "b": "h1\nh2\nh3\nz\nend"})
+    got = sorted((r["file"], r["value"]) for r in drop_edge_lines(df, 3, 1).collect())
+    assert got == [("a", "x"), ("a", "y"), ("b", "z")]

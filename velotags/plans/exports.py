@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from velotags.plans import inputs
 from velotags.plans.loads import load_post_lines, read_loaded_posts
 from velotags.sources.lines import POST_LINES, read_lines
 from velotags.sources.posts import tag_occurrences
@@ -48,13 +49,25 @@ def export_post_tags_by_year(spark: SparkSession, data_dir: str, out_dir: str |
     the whole folder is overwritten and files are committed at job end.
     """
     out = out_dir or new_run_folder(spark, "export_post_tags_by_year")
-    from velotags.plans import inputs
-
-    occ = inputs.post_tags(spark, data_dir).select("year", "tag")
-    write_replacing(occ, out, partition_by="year")
+    occ = inputs.post_tags(spark, data_dir)
+    write_replacing(by_year_slices(occ).select("year", "tag"), out, partition_by="year")
     return spark.read.schema("tag STRING, year INT").parquet(out).select("year", "tag")
 
 
+def by_year_slices(occurrences: DataFrame) -> DataFrame:
+    """Range-partition occurrences on (year, a hash of the source line).
+
+    Each task then holds a contiguous slice of one or two years and writes
+    files into only those year folders, instead of every task writing a file
+    into every year. The hash splits a year (or a very common tag) evenly
+    across tasks, so no task receives a whole year.
+    """
+    spark = occurrences.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salt = F.xxhash64("file", "line_no")
+    return occurrences.repartitionByRange(parts, F.col("year"), salt)
+
+
 def read_post_tags(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported (year, tag) table, partitioned by year or not."""
     return spark.read.schema(EXPORT_SCHEMA).parquet(path).select(F.col("year"), F.col("tag"))

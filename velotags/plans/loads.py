@@ -11,15 +11,16 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velotags.operators.dedup import latest_per_key, repeated_values
 from velotags.operators.joins import bounded_broadcast
+from velotags.plans import inputs
 from velotags.sources.lines import POST_LINES, STATION_LINES, TRIP_LINES, read_lines
 from velotags.sources.sinks import new_run_folder
-from velotags.sources.stations import STATION_COLUMNS, classify_station_lines
-from velotags.sources.posts import POST_COLUMNS, POST_ROWS_SQL, classify_post_lines
+from velotags.sources.stations import STATION_COLUMNS, classify_station_lines, ingest_station_lines
+from velotags.sources.posts import POST_COLUMNS, POST_ROWS_SQL, classify_post_lines, ingest_post_lines
 from velotags.sources.stations import STATION_ROWS_SQL
 from velotags.sources.trips import (
     TRIP_COLUMNS,
@@ -27,6 +28,7 @@ from velotags.sources.trips import (
     TRIP_LINE_REASONS_SQL,
     TRIPS_SQL,
     classify_trip_lines,
+    ingest_trip_lines,
 )
 
 ROW = "row"
@@ -205,8 +207,6 @@ def load_trips_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip ids resent with different contents: versions, lines and the current row."""
-    from velotags.plans import inputs
-
     trips = inputs.trips(spark, data_dir)
     fields = [c for c in TRIP_FIELDS if c != "trip_id"]
     versions = trips.groupBy("trip_id", *fields).agg(
@@ -247,8 +247,6 @@ def batch_files(lines: DataFrame) -> DataFrame:
     A batch covers the days after the previous batch of its folder (in name
     order) up to its own last day; the first batch has no lower bound.
     """
-    from pyspark.sql import Window
-
     files = lines.select("file").distinct()
     files = files.select(
         "file",
@@ -266,8 +264,6 @@ def batch_files(lines: DataFrame) -> DataFrame:
 
 def late_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that arrived in a batch later than the one covering their start day."""
-    from velotags.plans import inputs
-
     lines = read_lines(spark, data_dir, TRIP_LINES)
     batches = bounded_broadcast(
         batch_files(lines).filter(F.col("batch_first_day").isNotNull()).select("file", "batch_first_day")
@@ -290,22 +286,16 @@ def late_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip line that does not parse, with the first reason it fails."""
-    from velotags.sources.trips import ingest_trip_lines
-
     return ingest_trip_lines(read_lines(spark, data_dir, TRIP_LINES)).quarantine
 
 
 def station_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station line that does not parse."""
-    from velotags.sources.stations import ingest_station_lines
-
     return ingest_station_lines(read_lines(spark, data_dir, STATION_LINES)).quarantine
 
 
 def post_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row line of the dump that is not one well-formed element."""
-    from velotags.sources.posts import ingest_post_lines
-
     return ingest_post_lines(read_lines(spark, data_dir, POST_LINES)).quarantine
 
 

@@ -24,7 +24,14 @@ from velotags.sources.languages import (
     language_set,
 )
 from velotags.sources.lines import LANGUAGE_LINES, POST_LINES, read_lines
-from velotags.sources.posts import POST_ROWS_SQL, POST_TAGS_SQL, POSTS_SQL, parse_posts, tag_occurrences
+from velotags.sources.posts import (
+    POST_ROWS_SQL,
+    POST_TAGS_SQL,
+    POSTS_SQL,
+    classify_post_lines,
+    parse_posts,
+    tag_occurrences,
+)
 from velotags.sources.sinks import new_run_folder
 
 REPORT_YEARS = (2010, 2020)
@@ -82,6 +89,12 @@ def top_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
 
 
+def show_report(report: DataFrame, years: tuple[int, int] = REPORT_YEARS, k: int = REPORT_TOP) -> None:
+    """Print a yearly report as a table: at most years x k rows, untruncated."""
+    lo, hi = years
+    report.show((hi - lo + 1) * k, truncate=False)
+
+
 def top_languages_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     """A faster report: top 5 per year 2008-2019 over the first 1,000 of every 10,000 lines."""
     sample = head_of_blocks(read_lines(spark, data_dir, POST_LINES), 1000, 10_000)
@@ -272,8 +285,6 @@ def approx_distinct_tags_by_year(spark: SparkSession, data_dir: str) -> DataFram
 
 def duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post ids on two or more row lines, and whether all copies are identical."""
-    from velotags.sources.posts import classify_post_lines
-
     rows = classify_post_lines(read_lines(spark, data_dir, POST_LINES)).filter(
         F.col("row_line") & ~F.col("malformed") & F.col("post_id").isNotNull()
     )

@@ -52,6 +52,23 @@ def spread(lines: DataFrame) -> DataFrame:
     return lines.repartition(cores, "file", "line_no")
 
 
+def drop_edge_lines(lines: DataFrame, head: int = 0, tail: int = 0) -> DataFrame:
+    """Drop the first ``head`` and the last ``tail`` lines of every file, by position.
+
+    For files whose framing has a fixed number of lines. The last line number
+    of each file comes from a per-file aggregate (one row per file), joined
+    back; lines themselves never shuffle for it.
+    """
+    if tail <= 0:
+        return lines.filter(F.col("line_no") >= head)
+    last = lines.groupBy("file").agg(F.max("line_no").alias("_last"))
+    return (
+        lines.join(last, "file")
+        .filter((F.col("line_no") >= head) & (F.col("line_no") <= F.col("_last") - tail))
+        .drop("_last")
+    )
+
+
 def read_text_files(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Read raw text files as numbered lines, in parallel.
 
