@@ -47,43 +47,50 @@ def all_pairs(points: DataFrame, id_col: str = "station_id") -> DataFrame:
 def farthest_pair(points: DataFrame, id_col: str = "station_id") -> DataFrame:
     """The pair ``a <= b`` with the largest distance, ties to the smallest (a, b).
 
-    Exact pruning avoids comparing all pairs: the extreme points in latitude,
-    longitude and both diagonals give a lower bound L on the answer, and a point
-    whose farthest bounding-box corner is nearer than L cannot belong to the
-    farthest pair. Only the survivors are paired. A single point pairs with
-    itself at distance 0; no points give no row.
+    Exact pruning avoids comparing all pairs. One aggregate row holds the
+    bounding box and the extreme points in latitude, longitude and both
+    diagonals; the largest distance among those (at most eight) points is a
+    lower bound L on the answer. A point whose farthest bounding-box corner is
+    nearer than L cannot belong to the farthest pair, so only the survivors
+    are paired. A single point pairs with itself at distance 0; no points give
+    no row.
     """
     pts = points.select(F.col(id_col).alias("id"), "lat", "lon")
     pt = F.struct("id", "lat", "lon")
     ids = F.col("id")
-    bounds = pts.agg(
+    keys = [
+        F.col("lat"),
+        F.col("lon"),
+        F.col("lat") + F.col("lon"),
+        F.col("lat") - F.col("lon"),
+    ]
+    extremes = []
+    for key in keys:
+        extremes.append(F.min_by(pt, F.struct(key, ids)))
+        extremes.append(F.max_by(pt, F.struct(key, -ids)))
+    stats = pts.agg(
         F.min("lat").alias("min_lat"),
         F.max("lat").alias("max_lat"),
         F.min("lon").alias("min_lon"),
         F.max("lon").alias("max_lon"),
-        F.array(
-            F.min_by(pt, F.struct(F.col("lat"), ids)),
-            F.max_by(pt, F.struct(F.col("lat"), -ids)),
-            F.min_by(pt, F.struct(F.col("lon"), ids)),
-            F.max_by(pt, F.struct(F.col("lon"), -ids)),
-            F.min_by(pt, F.struct(F.col("lat") + F.col("lon"), ids)),
-            F.max_by(pt, F.struct(F.col("lat") + F.col("lon"), -ids)),
-            F.min_by(pt, F.struct(F.col("lat") - F.col("lon"), ids)),
-            F.max_by(pt, F.struct(F.col("lat") - F.col("lon"), -ids)),
-        ).alias("extremes"),
+        F.array(*extremes).alias("extremes"),
+    ).first()
+    if stats is None or stats["min_lat"] is None:
+        return _side(pts, "id", "a").limit(0).select(
+            F.col("id_a").alias("station_a"), F.col("id_a").alias("station_b"), F.lit(0.0).alias("distance")
+        )
+    ext = [(p["lat"], p["lon"]) for p in stats["extremes"]]
+    lower = max(
+        math.sqrt((a[0] - b[0]) * (a[0] - b[0]) + (a[1] - b[1]) * (a[1] - b[1])) for a in ext for b in ext
+    )
+    far_lat = F.greatest(
+        F.abs(F.col("lat") - F.lit(stats["min_lat"])), F.abs(F.col("lat") - F.lit(stats["max_lat"]))
     )
-    extremes = bounds.select(F.explode("extremes").alias("p")).select("p.*").distinct()
-    ext_pairs = _side(extremes, "id", "a").join(
-        _side(extremes, "id", "b"), F.col("id_a") <= F.col("id_b")
+    far_lon = F.greatest(
+        F.abs(F.col("lon") - F.lit(stats["min_lon"])), F.abs(F.col("lon") - F.lit(stats["max_lon"]))
     )
-    lower = ext_pairs.select(F.max(_distance()).alias("lower")).scalar()
-    box = bounds.select(
-        F.struct("min_lat", "max_lat", "min_lon", "max_lon").alias("box")
-    ).scalar()
-    far_lat = F.greatest(F.abs(F.col("lat") - box["min_lat"]), F.abs(F.col("lat") - box["max_lat"]))
-    far_lon = F.greatest(F.abs(F.col("lon") - box["min_lon"]), F.abs(F.col("lon") - box["max_lon"]))
     reach = F.sqrt(far_lat * far_lat + far_lon * far_lon)
-    candidates = pts.filter(reach >= lower)
+    candidates = pts.filter(reach >= F.lit(lower))
     pairs = _side(candidates, "id", "a").join(
         bounded_broadcast(_side(candidates, "id", "b")), F.col("id_a") <= F.col("id_b")
     )

@@ -56,9 +56,19 @@ def yearly_top(counts: DataFrame, years: tuple[int, int], k: int) -> DataFrame:
     lo, hi = years
     in_range = counts.filter(F.col("year").between(lo, hi))
     best = top_k_per_group(in_range, ["year"], [F.col("count").desc(), "language"], k)
-    return best.select(
+    report = best.select(
         F.col("year").alias("Year"), F.col("language").alias("Language"), F.col("count").alias("Count")
-    ).orderBy("Year", F.col("Count").desc(), "Language")
+    )
+    return in_report_order(report)
+
+
+def in_report_order(report: DataFrame) -> DataFrame:
+    """Year ascending, Count descending, Language ascending.
+
+    A report holds at most k rows per year, so it is sorted in a single
+    partition rather than through a sampled range shuffle.
+    """
+    return report.coalesce(1).sortWithinPartitions("Year", F.col("Count").desc(), "Language")
 
 
 def top_languages_of(
@@ -82,11 +92,7 @@ def top_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     out = out_dir or new_run_folder(spark, "top_languages")
     top_languages_report(spark, data_dir).coalesce(1).write.mode("errorifexists").parquet(out)
-    return (
-        spark.read.schema(REPORT_SCHEMA)
-        .parquet(out)
-        .orderBy("Year", F.col("Count").desc(), "Language")
-    )
+    return in_report_order(spark.read.schema(REPORT_SCHEMA).parquet(out))
 
 
 def show_report(report: DataFrame, years: tuple[int, int] = REPORT_YEARS, k: int = REPORT_TOP) -> None:
