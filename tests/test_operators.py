@@ -126,3 +126,12 @@ def test_head_of_blocks(spark):
     df = spark.range(0, 25_000).select(F.lit("f").alias("file"), F.col("id").alias("line_no"))
     got = head_of_blocks(df, 1000, 10_000).count()
     assert got == 3000
+
+
+def test_head_of_partitions_bound(spark):
+    from velotags.operators.sampling import head_of_partitions
+
+    df = spark.range(0, 5000, numPartitions=5)
+    got = head_of_partitions(df, 100).collect()
+    assert len(got) == 500
+    assert {r["id"] // 1000 for r in got} == {0, 1, 2, 3, 4}
