@@ -137,10 +137,16 @@ def top_languages_for_year(
 
 
 def language_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each language's share of all tag occurrences of its year."""
-    occ = inputs.post_tags(spark, data_dir)
-    counts = language_counts(occ, inputs.languages(spark, data_dir))
-    totals = occ.groupBy("year").agg(F.count("*").alias("year_tags"))
+    """Each language's share of all tag occurrences of its year.
+
+    Tags are counted per (year, tag) once; the year totals and the language
+    rows both come from that one aggregate, so the dump is parsed once.
+    """
+    tag_counts = inputs.post_tags(spark, data_dir).groupBy("year", "tag").agg(F.count("*").alias("count"))
+    totals = tag_counts.groupBy("year").agg(F.sum("count").cast("bigint").alias("year_tags"))
+    counts = semi_join(tag_counts, inputs.languages(spark, data_dir), "tag", "language").select(
+        "year", F.col("tag").alias("language"), "count"
+    )
     joined = counts.join(totals, "year")
     return joined.select(
         "year",
