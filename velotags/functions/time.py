@@ -35,33 +35,53 @@ def parse_local_minute(text: Column) -> Column:
     )
 
 
+_EPOCH_DAY = "1970-01-01"
+
+
 def month_start(ts: Column) -> Column:
     """First day of the timestamp's calendar month, as a DATE."""
     return F.trunc(F.to_date(ts), "month")
 
 
-def whole_minutes_between(earlier: Column, later: Column) -> Column:
-    """Whole minutes from ``earlier`` to ``later``, negative when reversed.
+def local_epoch_seconds(ts: Column) -> Column:
+    """Seconds from 1970-01-01 00:00 to a wall-clock TIMESTAMP_NTZ, ignoring any zone.
 
-    Both inputs are minute-precision, so the difference is exact.
+    Built from the calendar date and the clock fields, which are read from the
+    wall-clock value itself; arithmetic on timestamps would pass through the
+    session time zone and shift local times that fall into a daylight-saving
+    gap there.
     """
-    return F.timestamp_diff("MINUTE", earlier, later)
+    days = F.datediff(F.to_date(ts), F.lit(_EPOCH_DAY).cast("date")).cast("long")
+    clock = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+    return days * 86400 + clock.cast("long")
 
 
-_EPOCH = "1970-01-01 00:00:00"
+def whole_minutes_between(earlier: Column, later: Column) -> Column:
+    """Whole minutes from ``earlier`` to ``later``, negative when reversed, zone-free."""
+    return ((local_epoch_seconds(later) - local_epoch_seconds(earlier)) / 60).cast("long")
 
 
 def local_to_instant(ts: Column) -> Column:
     """Read a TIMESTAMP_NTZ wall-clock time as that instant in UTC (a TIMESTAMP).
 
-    Streaming watermarks need TIMESTAMP event times. Counting seconds from an
-    NTZ epoch keeps the conversion free of the session time zone, so windows
+    Streaming watermarks need TIMESTAMP event times. Counting seconds from the
+    epoch date keeps the conversion free of the session time zone, so windows
     still start on the wall-clock hour and half hour.
     """
-    seconds = F.timestamp_diff("SECOND", F.lit(_EPOCH).cast("timestamp_ntz"), ts)
-    return F.timestamp_seconds(seconds)
+    return F.timestamp_seconds(local_epoch_seconds(ts))
 
 
 def instant_to_local(ts: Column) -> Column:
     """Inverse of :func:`local_to_instant`: a UTC instant back to a wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_add("SECOND", F.unix_seconds(ts), F.lit(_EPOCH).cast("timestamp_ntz"))
+    seconds = F.unix_seconds(ts)
+    days = F.floor(seconds / 86400).cast("int")
+    of_day = seconds - days.cast("long") * 86400
+    date = F.date_add(F.lit(_EPOCH_DAY).cast("date"), days)
+    return F.make_timestamp_ntz(
+        F.year(date),
+        F.month(date),
+        F.dayofmonth(date),
+        (of_day / 3600).cast("int"),
+        ((of_day % 3600) / 60).cast("int"),
+        (of_day % 60).cast("int"),
+    )
