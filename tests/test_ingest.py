@@ -64,6 +64,7 @@ def test_trip_fields_kept_exactly(spark):
 
 
 def test_station_rules_and_first_row_wins(spark):
+    # Invented stations: a repeated id, a name with a comma, a short line.
     text = "\n".join(
         [
             "1,Alpha,37.0,-122.0,15,North,2013-08-05",
@@ -84,6 +85,8 @@ def test_station_rules_and_first_row_wins(spark):
 
 
 def test_language_rules(spark):
+    # An invented dictionary: header, one skipped line, trailing commas, a
+    # missing link, a link with a comma and a repeated name.
     text = "\n".join(
         [
             "name,link",
@@ -102,6 +105,8 @@ def test_language_rules(spark):
     assert language_set(rows).count() == 4
 
 
+# An invented post dump: framing lines, missing attributes, escaped tags,
+# an empty tag list, a cut-short row and a non-numeric id.
 POSTS = "\n".join(
     [
         '<?xml version="1.0" encoding="utf-8"?>',

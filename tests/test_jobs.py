@@ -28,6 +28,7 @@ STATIONS = "\n".join(
         "3,Gamma,40.0,-118.0,11,South,8/7/2013",
     ]
 )
+# An invented language dictionary (the first two lines are skipped by position).
 LANGUAGES = "\n".join(
     [
         "name,link",

@@ -77,7 +77,9 @@ def read_text_files(spark: SparkSession, path: str, root: str | None = None) ->
     by different tasks; within a block ``monotonically_increasing_id`` grows by
     one per line, so the position is the block's first-line offset plus the
     distance from the block's smallest id. Only one small row per block is
-    aggregated and broadcast back: lines themselves never shuffle.
+    aggregated and joined back. That table grows with the input (one row per
+    split), so it carries no broadcast hint: adaptive execution broadcasts it
+    once its measured size is small, and keeps a shuffle join otherwise.
     """
     raw = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_path"),
@@ -92,7 +94,7 @@ def read_text_files(spark: SparkSession, path: str, root: str | None = None) ->
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_lines").over(in_file), F.lit(0)))
-    numbered = raw.join(F.broadcast(blocks), ["_path", "_block"]).select(
+    numbered = raw.join(blocks, ["_path", "_block"]).select(
         _relative(F.col("_path"), root).alias("file"),
         (F.col("_offset") + F.col("_id") - F.col("_first_id")).alias("line_no"),
         "value",
