@@ -67,6 +67,7 @@ CASES = [
     ("top_languages_for_year", reports.top_languages_for_year, reports.TOP_LANGUAGES_FOR_LATEST_YEAR_SQL),
     ("language_share_by_year", reports.language_share_by_year, reports.LANGUAGE_SHARE_BY_YEAR_SQL),
     ("language_rank_changes", reports.language_rank_changes, reports.LANGUAGE_RANK_CHANGES_SQL),
+    ("language_growth", reports.language_growth, reports.LANGUAGE_GROWTH_SQL),
     ("language_first_year", reports.language_first_year, reports.LANGUAGE_FIRST_YEAR_SQL),
     ("report_text_lines", reports.report_text_lines, reports.REPORT_TEXT_LINES_SQL),
     ("unmatched_tags", reports.unmatched_tags, reports.UNMATCHED_TAGS_SQL),

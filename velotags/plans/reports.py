@@ -157,6 +157,27 @@ def language_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's share of its year's tags next to its share the year before.
+
+    Shares come from :func:`language_share_by_year`; the previous share is
+    null when the language had no occurrence the year before. Each language's
+    window holds one row per year, so it stays small however many posts there
+    are.
+    """
+    shares = language_share_by_year(spark, data_dir).select("year", "language", "share")
+    w = Window.partitionBy("language").orderBy("year")
+    prev_year = F.lag("year").over(w)
+    prev_share = F.lag("share").over(w)
+    out = shares.select(
+        "year",
+        "language",
+        "share",
+        F.when(prev_year == F.col("year") - 1, prev_share).alias("prev_share"),
+    )
+    return out.withColumn("change", F.col("share") - F.col("prev_share"))
+
+
 def language_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each yearly top-ten language, its rank the year before and the move.
 
@@ -467,3 +488,9 @@ LANGUAGE_LIST_DUPLICATES_SQL = f"""
 SELECT language, count(*) AS entries, min(line_no) AS first_line_no
 FROM ({LANGUAGE_ROWS_SQL}) GROUP BY language HAVING count(*) >= 2
 """
+
+LANGUAGE_GROWTH_SQL = f"""
+WITH shares AS (SELECT year, language, share FROM ({LANGUAGE_SHARE_BY_YEAR_SQL}))
+SELECT a.year, a.language, a.share, b.share AS prev_share, a.share - b.share AS change
+FROM shares a LEFT JOIN shares b ON b.language = a.language AND b.year = a.year - 1
+"""
