@@ -37,19 +37,27 @@ def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spread(read_table(spark, data_dir, table).select(*LINE_COLUMNS))
 
 
+# Scans with fewer splits than this (and than the cores) are spread, over at
+# most SPREAD_TO tasks. Any input large enough for the shuffle to matter is
+# split into more parts than this by the file reader anyway.
+SPREAD_BELOW = 16
+SPREAD_TO = 64
+
+
 def spread(lines: DataFrame) -> DataFrame:
-    """Give a scan of few splits as many tasks as the cluster has cores.
+    """Give a scan of very few splits more tasks.
 
     A file stored as one Parquet row group is read by a single task, which
     would leave every later per-line step on one core. Such scans are
     hash-partitioned on (file, line_no), a deterministic placement that a
-    retried task reproduces. Large inputs already have more splits than cores
-    and are left untouched, so they never pay for this shuffle.
+    retried task reproduces. Scans with SPREAD_BELOW splits or more are left
+    untouched, so large inputs never pay for this shuffle.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= cores:
+    splits = lines.rdd.getNumPartitions()
+    if splits >= min(cores, SPREAD_BELOW):
         return lines
-    return lines.repartition(cores, "file", "line_no")
+    return lines.repartition(min(cores, SPREAD_TO), "file", "line_no")
 
 
 def drop_edge_lines(lines: DataFrame, head: int = 0, tail: int = 0) -> DataFrame:
