@@ -317,13 +317,19 @@ def approx_distinct_tags_by_year(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def duplicate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post ids on two or more row lines, and whether all copies are identical."""
+    """Post ids on two or more row lines, and whether all copies are identical.
+
+    Copies are compared through a SHA-256 digest of the line computed where
+    the line is read, so the shuffle carries 32 bytes per line instead of
+    whole post bodies; equal digests stand for equal text.
+    """
     rows = classify_post_lines(read_lines(spark, data_dir, POST_LINES)).filter(
         F.col("row_line") & ~F.col("malformed") & F.col("post_id").isNotNull()
     )
-    grouped = rows.groupBy("post_id").agg(
+    digest = F.unhex(F.sha2(F.col("value"), 256))
+    grouped = rows.select("post_id", digest.alias("_digest")).groupBy("post_id").agg(
         F.count("*").alias("copies"),
-        (F.min("value") == F.max("value")).alias("identical"),
+        (F.min("_digest") == F.max("_digest")).alias("identical"),
     )
     return grouped.filter(F.col("copies") >= 2)
 

@@ -32,9 +32,15 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+# Tables whose size is fixed by nature (a station list, a language dictionary):
+# a single task reads them faster than a shuffle could spread them.
+SMALL_TABLES = (STATION_LINES, LANGUAGE_LINES)
+
+
 def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a stored line table, keeping only the three line columns."""
-    return spread(read_table(spark, data_dir, table).select(*LINE_COLUMNS))
+    lines = read_table(spark, data_dir, table).select(*LINE_COLUMNS)
+    return lines if table in SMALL_TABLES else spread(lines)
 
 
 # Scans with fewer splits than this (and than the cores) are spread, over at
