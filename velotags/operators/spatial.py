@@ -102,6 +102,10 @@ def farthest_pair(points: DataFrame, id_col: str = "station_id") -> DataFrame:
     return arg_max(scored, "distance", ["station_a", "station_b"])
 
 
+# Finest grid tried when choosing the first cell size: extent / 2**MAX_DEPTH.
+MAX_DEPTH = 20
+
+
 def nearest_neighbors(points: DataFrame, k: int = 3, id_col: str = "station_id") -> DataFrame:
     """For each point its ``k`` nearest other points, ranked 1..k (ties to the smaller id).
 
@@ -109,8 +113,13 @@ def nearest_neighbors(points: DataFrame, k: int = 3, id_col: str = "station_id")
     compared only with the points of its own and the eight surrounding cells.
     With cell size s, any point outside that block is farther than s, so a
     point whose k-th candidate is nearer than s is final. The rest retry with
-    cells twice as large, until one block spans the whole extent. Only one row
-    of extent statistics reaches the driver.
+    cells twice as large, until one block spans the whole extent.
+
+    The first cell size is the coarsest one whose fullest cell holds at most
+    8k points, measured in one aggregation over all candidate sizes. Points in
+    a dense cluster are therefore settled among few neighbours in small cells,
+    and only sparse points reach the coarse levels. Only one row of extent
+    statistics and one row per candidate size reach the driver.
     """
     pts = points.select(F.col(id_col).alias("id"), "lat", "lon")
     stats = pts.agg(
@@ -126,9 +135,12 @@ def nearest_neighbors(points: DataFrame, k: int = 3, id_col: str = "station_id")
         return spark.createDataFrame([], schema)
     work_root(spark)
     extent = max(stats["max_lat"] - stats["min_lat"], stats["max_lon"] - stats["min_lon"])
-    per_side = max(1, int(math.sqrt(stats["n"] / (2.0 * k))))
-    size = extent / per_side if extent > 0 else 1.0
-    levels = 0 if extent <= size else math.ceil(math.log2(extent / size))
+    if extent > 0:
+        depth = _first_depth(pts, stats, extent, 8 * k)
+        size = extent / (2**depth)
+        levels = depth
+    else:
+        size, levels = 1.0, 0
 
     offsets = F.array(*[F.lit(d) for d in (-1, 0, 1)])
     found = []
@@ -181,6 +193,8 @@ def nearest_neighbors(points: DataFrame, k: int = 3, id_col: str = "station_id")
             done = best.join(final, "id", "left_semi")
             pending = pending.join(final, "id", "left_anti").checkpoint(eager=True)
         found.append(done)
+        if not last and pending.isEmpty():
+            break
     result = found[0]
     for part in found[1:]:
         result = result.unionByName(part)
@@ -190,3 +204,21 @@ def nearest_neighbors(points: DataFrame, k: int = 3, id_col: str = "station_id")
         F.col("nid").cast("int").alias("neighbor_id"),
         F.col("d").alias("distance"),
     )
+
+
+def _first_depth(pts: DataFrame, stats, extent: float, most: int) -> int:
+    """Smallest depth d whose cells of size extent / 2**d hold at most ``most`` points each."""
+    depths = F.array(*[F.lit(d) for d in range(MAX_DEPTH + 1)])
+    sized = pts.select(F.explode(depths).alias("d"), "lat", "lon").withColumn(
+        "s", F.lit(extent) / F.pow(F.lit(2.0), F.col("d"))
+    )
+    cells = sized.groupBy(
+        "d",
+        F.floor((F.col("lat") - F.lit(stats["min_lat"])) / F.col("s")).alias("cx"),
+        F.floor((F.col("lon") - F.lit(stats["min_lon"])) / F.col("s")).alias("cy"),
+    ).agg(F.count("*").alias("c"))
+    fullest = dict(cells.groupBy("d").agg(F.max("c")).collect())
+    for d in range(MAX_DEPTH + 1):
+        if fullest.get(d, 0) <= most:
+            return d
+    return MAX_DEPTH
