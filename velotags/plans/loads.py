@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velotags.operators.dedup import latest_per_key, repeated_values
-from velotags.operators.joins import bounded_broadcast
 from velotags.plans import inputs
 from velotags.sources.lines import POST_LINES, STATION_LINES, TRIP_LINES, read_lines
 from velotags.sources.sinks import new_run_folder
@@ -265,8 +264,11 @@ def batch_files(lines: DataFrame) -> DataFrame:
 def late_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that arrived in a batch later than the one covering their start day."""
     lines = read_lines(spark, data_dir, TRIP_LINES)
-    batches = bounded_broadcast(
-        batch_files(lines).filter(F.col("batch_first_day").isNotNull()).select("file", "batch_first_day")
+    # One row per batch file: adaptive execution measures this table once it is
+    # built and broadcasts it when small, so no extra pass over the lines is
+    # spent on checking its size.
+    batches = batch_files(lines).filter(F.col("batch_first_day").isNotNull()).select(
+        "file", "batch_first_day"
     )
     trips = inputs.trips(spark, data_dir)
     dated = trips.join(batches, "file").withColumn("_d", F.to_date("start_date"))
