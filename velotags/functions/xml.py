@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A row line is a line whose first non-blank characters are "<row ".
-ROW_LINE_PATTERN = r"^\s*<row\s"
+# A row line is a line whose first non-blank characters are "<row " (with a space).
+ROW_LINE_PATTERN = r"^\s*<row "
 CORRUPT_COLUMN = "_malformed"
 
 

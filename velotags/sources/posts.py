@@ -113,8 +113,8 @@ def _attribute_sql(name: str) -> str:
 
 POST_ROWS_SQL = f"""
 SELECT file, line_no, value,
-  regexp_matches(value, '^\\s*<row\\s') AS row_line,
-  regexp_matches(value, '^\\s*<row\\s') AND NOT regexp_full_match(value, '{_ROW_ELEMENT}') AS malformed,
+  regexp_matches(value, '^\\s*<row ') AS row_line,
+  regexp_matches(value, '^\\s*<row ') AND NOT regexp_full_match(value, '{_ROW_ELEMENT}') AS malformed,
   CASE WHEN regexp_full_match({_attribute_sql('Id')}, '-?[0-9]+')
        THEN TRY_CAST({_attribute_sql('Id')} AS BIGINT) END AS post_id,
   {_attribute_sql('PostTypeId')} AS post_type,
