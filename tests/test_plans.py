@@ -47,3 +47,30 @@ def test_no_python_evaluation_in_jobs(spark, sf001):
 def test_hot_key_sequence_is_split_by_day(spark, sf001):
     plan = _plan(bikeshare.bike_idle_gaps(spark, sf001))
     assert "hashpartitioning(bike_id" in plan and "_day" in plan
+
+
+def test_heavy_jobs_never_funnel_into_one_task(spark, sf001):
+    for job in (
+        bikeshare.busiest_bike_route,
+        bikeshare.bike_idle_gaps,
+        bikeshare.station_net_flow,
+        bikeshare.trips_with_stations,
+        reports.tag_cooccurrence,
+        reports.language_counts_by_year,
+    ):
+        plan = _plan(job(spark, sf001))
+        assert "SinglePartition" not in plan, job.__name__
+
+
+def test_ranking_gathers_only_one_row_per_partition(spark, sf001):
+    plan = _plan(bikeshare.bike_duration_ranking(spark, sf001))
+    single = plan.split("Exchange SinglePartition")
+    assert len(single) == 2
+    assert "_part" in single[1].split("Exchange")[0]
+    assert "Scan ExistingRDD" in plan
+
+
+def test_scans_read_only_the_needed_columns(spark, sf001):
+    plan = _plan(reports.language_list_duplicates(spark, sf001))
+    assert "ReadSchema: struct<line_no:bigint,value:string>" in plan
+    assert "GreaterThanOrEqual(line_no,2)" in plan
