@@ -60,12 +60,11 @@ def by_year_slices(occurrences: DataFrame) -> DataFrame:
     Each task then holds a contiguous slice of one or two years and writes
     files into only those year folders, instead of every task writing a file
     into every year. The hash splits a year (or a very common tag) evenly
-    across tasks, so no task receives a whole year.
+    across tasks, so no task receives a whole year. No partition count is
+    fixed, so adaptive execution can merge slices of a small export.
     """
-    spark = occurrences.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     salt = F.xxhash64("file", "line_no")
-    return occurrences.repartitionByRange(parts, F.col("year"), salt)
+    return occurrences.repartitionByRange(F.col("year"), salt)
 
 
 def read_post_tags(spark: SparkSession, path: str) -> DataFrame:
