@@ -11,7 +11,7 @@ from velotags.plans import inputs
 from velotags.plans.loads import load_post_lines, read_loaded_posts
 from velotags.sources.lines import POST_LINES, read_lines
 from velotags.sources.posts import tag_occurrences
-from velotags.sources.sinks import new_run_folder, write_new_parquet, write_replacing
+from velotags.sources.sinks import new_run_folder, publish_version, published_path, write_new_parquet
 
 EXPORT_SCHEMA = "year INT, tag STRING"
 
@@ -45,13 +45,22 @@ def export_post_tags(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def export_post_tags_by_year(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write tag occurrences partitioned by year, replacing any earlier run's output.
 
-    Rerunning, or rerunning after a stop partway, leaves the same content:
-    the whole folder is overwritten and files are committed at job end.
+    Each run writes a new version of the table and publishes it only once it
+    is complete; readers (and the returned frame) see the latest published
+    version. Rerunning, or rerunning after a stop partway, therefore leaves
+    the same content and never duplicates rows, and no earlier output is
+    deleted.
     """
     out = out_dir or new_run_folder(spark, "export_post_tags_by_year")
     occ = inputs.post_tags(spark, data_dir)
-    write_replacing(by_year_slices(occ).select("year", "tag"), out, partition_by="year")
-    return spark.read.schema("tag STRING, year INT").parquet(out).select("year", "tag")
+    publish_version(by_year_slices(occ).select("year", "tag"), out, partition_by="year")
+    return read_post_tags_by_year(spark, out)
+
+
+def read_post_tags_by_year(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The latest published year-partitioned export, with year from the partition."""
+    path = published_path(spark, table_dir)
+    return spark.read.schema("tag STRING, year INT").parquet(path).select("year", "tag")
 
 
 def by_year_slices(occurrences: DataFrame) -> DataFrame:

@@ -8,7 +8,13 @@ from velotags.sources.posts import (
     parse_posts,
     tag_occurrences,
 )
-from velotags.sources.sinks import new_run_folder, work_root, write_new_parquet, write_replacing
+from velotags.sources.sinks import (
+    new_run_folder,
+    publish_version,
+    published_path,
+    work_root,
+    write_new_parquet,
+)
 from velotags.sources.stations import ingest_station_lines, parse_stations, unique_stations
 from velotags.sources.trips import classify_trip_lines, ingest_trip_lines, parse_trips
 
@@ -31,5 +37,6 @@ __all__ = [
     "unique_stations",
     "work_root",
     "write_new_parquet",
-    "write_replacing",
+    "publish_version",
+    "published_path",
 ]

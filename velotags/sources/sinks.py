@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def work_root(spark: SparkSession) -> str:
@@ -43,14 +45,34 @@ def write_new_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
-def write_replacing(df: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Write Parquet, replacing whatever an earlier run left at ``path``.
+PUBLISHED = "_published"
 
-    Static overwrite replaces the whole folder, so partitions that an earlier
-    run wrote and this one does not are removed too; a run stopped partway is
-    repaired by running again. Files are committed only at the end of the job.
+
+def publish_version(df: DataFrame, table_dir: str, partition_by: str | None = None) -> str:
+    """Write ``df`` as a new version of the table at ``table_dir`` and publish it.
+
+    Each run writes a fresh ``version=...`` folder and, only once that write
+    has committed, appends the version to the ``_published`` list. Readers use
+    the latest published version, so a rerun replaces what they see, a run
+    stopped partway is never seen, and nothing an earlier run wrote is
+    deleted. Returns the folder written.
     """
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    spark = df.sparkSession
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = os.path.join(table_dir, f"version={version}")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(path)
+    marker = spark.createDataFrame([(version,)], "version STRING")
+    marker.coalesce(1).write.mode("append").parquet(os.path.join(table_dir, PUBLISHED))
+    return path
+
+
+def published_path(spark: SparkSession, table_dir: str) -> str:
+    """The folder of the latest published version of the table at ``table_dir``."""
+    versions = spark.read.schema("version STRING").parquet(os.path.join(table_dir, PUBLISHED))
+    latest = versions.agg(F.max("version")).first()[0]
+    if latest is None:
+        raise FileNotFoundError(f"no published version under {table_dir}")
+    return os.path.join(table_dir, f"version={latest}")
