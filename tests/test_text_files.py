@@ -50,3 +50,38 @@ def test_drop_edge_lines(spark):
     df = lines_df(spark, {"a": "h1\nh2\nh3\nx\ny\nend", "b": "h1\nh2\nh3\nz\nend"})
     got = sorted((r["file"], r["value"]) for r in drop_edge_lines(df, 3, 1).collect())
     assert got == [("a", "x"), ("a", "y"), ("b", "z")]
+
+
+def test_raw_exports_round_trip_to_line_tables(spark, data_root, tmp_path):
+    from velotags.sources.lines import LINE_TABLES, read_lines, write_line_tables
+
+    sf = os.path.join(data_root, "sf0.001")
+    raw = tmp_path / "raw"
+    expected = {}
+    for table in LINE_TABLES:
+        rows = read_lines(spark, sf, table).collect()
+        expected[table] = sorted((r["file"], r["line_no"], r["value"]) for r in rows)
+        by_file = {}
+        for f, n, v in expected[table]:
+            by_file.setdefault(f, []).append((n, v))
+        for f, lines in by_file.items():
+            target = raw / f
+            target.parent.mkdir(parents=True, exist_ok=True)
+            with open(target, "w", encoding="utf-8", newline="") as fh:
+                fh.write("".join(v + "\n" for _, v in sorted(lines)))
+    out = str(tmp_path / "tables")
+    written = write_line_tables(spark, str(raw), out)
+    assert sorted(written) == sorted(LINE_TABLES)
+    for table in LINE_TABLES:
+        got = sorted(tuple(r) for r in read_lines(spark, out, table).collect())
+        assert got == expected[table], table
+
+
+def test_missing_exports_are_skipped(spark, tmp_path):
+    from velotags.sources.lines import write_line_tables
+
+    raw = tmp_path / "raw"
+    raw.mkdir()
+    (raw / "stations.csv").write_text("1,A,1.0,2.0,3,L,2014-01-01\n")
+    written = write_line_tables(spark, str(raw), str(tmp_path / "out"))
+    assert list(written) == ["station_lines"]

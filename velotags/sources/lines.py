@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,3 +128,36 @@ def _relative(path_col, root: str | None):
 def _escape(text: str) -> str:
     special = set(r".^$*+?{}[]\|()")
     return "".join("\\" + ch if ch in special else ch for ch in text)
+
+
+# Where each kind of raw export sits under a raw-export folder.
+RAW_LAYOUT = {
+    TRIP_LINES: "*/trips_*.csv",
+    STATION_LINES: "stations.csv",
+    LANGUAGE_LINES: "languages.csv",
+    POST_LINES: "dumps/*.xml",
+}
+
+
+def write_line_tables(
+    spark: SparkSession, raw_dir: str, out_dir: str, layout: dict[str, str] | None = None
+) -> dict[str, str]:
+    """Turn a folder of raw exports into the line tables the jobs read.
+
+    Each table's files (found by its pattern under ``raw_dir``) are read as
+    numbered lines with :func:`read_text_files`, file names relative to
+    ``raw_dir``, and written to ``<out_dir>/<table>.parquet``. Tables whose
+    pattern matches nothing are skipped. Returns the tables written.
+    """
+    written = {}
+    for table, pattern in (layout or RAW_LAYOUT).items():
+        try:
+            lines = read_text_files(spark, os.path.join(raw_dir, pattern), root=raw_dir)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            continue
+        target = table_path(out_dir, table)
+        lines.write.mode("errorifexists").parquet(target)
+        written[table] = target
+    return written
