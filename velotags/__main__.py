@@ -5,6 +5,8 @@
 JOB is a job name such as ``top_languages`` or ``busiest_bike_route``;
 DATA_DIR holds the line tables. With ``--out`` the result is written there as
 Parquet (the folder must not exist yet); otherwise up to N rows are printed.
+The job ``line_tables`` instead reads a folder of raw exports as DATA_DIR and
+writes the four line tables into ``--out``.
 The Spark session comes from the environment (``spark-submit`` settings or a
 local default).
 """
@@ -17,6 +19,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from velotags.plans import bikeshare, exports, loads, quality, reports
+from velotags.sources.lines import write_line_tables
 
 MODULES = (bikeshare, exports, loads, quality, reports)
 
@@ -36,6 +39,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=50, help="rows to print when not writing")
     args = parser.parse_args(argv)
+    if args.job == "line_tables":
+        if not args.out:
+            print("line_tables needs --out", file=sys.stderr)
+            return 2
+        spark = SparkSession.builder.appName("velotags-line-tables").getOrCreate()
+        for table, path in write_line_tables(spark, args.data_dir, args.out).items():
+            print(f"{table}: {path}")
+        return 0
     job = find_job(args.job)
     if job is None:
         print(f"unknown job: {args.job}", file=sys.stderr)
