@@ -142,3 +142,10 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, small_dir):
     assert table.count() == 5
     again = loads.merge_trips(table, table)
     assert sorted(rows(again)) == sorted(rows(table))
+
+
+def test_batch_coverage(spark, small_dir):
+    got = rows(loads.batch_coverage(spark, small_dir))
+    assert got == [
+        ("feed00/trips_20130831.csv", "feed00", dt.date(2013, 8, 29), dt.date(2013, 8, 31), 5, 0, 1)
+    ]

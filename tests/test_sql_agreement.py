@@ -19,6 +19,7 @@ CASES = [
     ("post_quarantine", loads.post_quarantine, loads.POST_QUARANTINE_SQL),
     ("duplicate_trip_lines", loads.duplicate_trip_lines, loads.DUPLICATE_TRIP_LINES_SQL),
     ("late_trip_lines", loads.late_trip_lines, loads.LATE_TRIP_LINES_SQL),
+    ("batch_coverage", loads.batch_coverage, loads.BATCH_COVERAGE_SQL),
     ("file_line_counts", quality.file_line_counts, quality.FILE_LINE_COUNTS_SQL),
     ("file_first_lines", quality.file_first_lines, quality.FILE_FIRST_LINES_SQL),
     ("validate_trip_lines", quality.validate_trip_lines, quality.VALIDATE_TRIP_LINES_SQL),

@@ -283,6 +283,48 @@ def late_trip_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def batch_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per trip batch file: its day range and how well its trips cover it.
+
+    A batch covers the days from the day after the previous batch of its
+    folder (for a folder's first batch, from its earliest start day) to the
+    last day in its name. ``trips`` counts its valid rows, ``empty_days`` the
+    days of that range on which none of its trips starts (a sign of a missing
+    export) and ``after_last_day`` its rows starting after the last day (a
+    sign of a mislabelled file). Files whose names carry no date are left out.
+    The set of start days kept per file is bounded by the calendar, not by
+    the number of trips.
+    """
+    lines = read_lines(spark, data_dir, TRIP_LINES)
+    batches = batch_files(lines).select("file", "folder", "batch_first_day", "last_day")
+    trips = inputs.trips(spark, data_dir).select("file", F.to_date("start_date").alias("day"))
+    dated = trips.join(batches.select("file", "last_day"), "file")
+    per_file = dated.groupBy("file").agg(
+        F.count("*").alias("trips"),
+        F.min("day").alias("_first_seen"),
+        F.count_if(F.col("day") > F.col("last_day")).alias("after_last_day"),
+        F.collect_set(F.when(F.col("day") <= F.col("last_day"), F.col("day"))).alias("_days"),
+    )
+    joined = batches.join(per_file, "file", "left")
+    first_day = F.coalesce(F.col("batch_first_day"), F.col("_first_seen"))
+    covered = F.size(
+        F.filter(F.coalesce(F.col("_days"), F.array().cast("array<date>")), lambda d: d >= first_day)
+    )
+    span = F.datediff(F.col("last_day"), first_day) + 1
+    return joined.select(
+        "file",
+        "folder",
+        first_day.alias("first_day"),
+        "last_day",
+        F.coalesce(F.col("trips"), F.lit(0)).cast("bigint").alias("trips"),
+        F.when(first_day.isNull(), F.lit(0))
+        .otherwise(F.greatest(span - covered, F.lit(0)))
+        .cast("int")
+        .alias("empty_days"),
+        F.coalesce(F.col("after_last_day"), F.lit(0)).cast("int").alias("after_last_day"),
+    )
+
+
 # ---------------------------------------------------------------- quarantines
 
 
@@ -369,3 +411,36 @@ WHERE (file, line_no) NOT IN (SELECT (file, line_no) FROM ({STATION_ROWS_SQL}))
 """
 
 POST_QUARANTINE_SQL = f"SELECT file, line_no, value FROM ({POST_ROWS_SQL}) WHERE malformed"
+
+BATCH_COVERAGE_SQL = f"""
+WITH trips AS ({TRIPS_SQL}),
+files AS (
+  SELECT file, regexp_extract(file, '^(.*)/[^/]*$', 1) AS folder,
+         try_strptime(regexp_extract(file, '_([0-9]{{8}})[.]csv$', 1), '%Y%m%d')::DATE AS last_day
+  FROM (SELECT DISTINCT file FROM trip_lines)
+  WHERE regexp_matches(file, '_[0-9]{{8}}[.]csv$')
+),
+batches AS (
+  SELECT file, folder, last_day,
+         lag(last_day) OVER (PARTITION BY folder ORDER BY file) + 1 AS batch_first_day
+  FROM files WHERE last_day IS NOT NULL
+),
+d AS (
+  SELECT b.file, b.folder, b.last_day, b.batch_first_day, CAST(t.start_date AS DATE) AS day
+  FROM batches b LEFT JOIN trips t ON t.file = b.file
+),
+f AS (
+  SELECT file, any_value(folder) AS folder, any_value(last_day) AS last_day,
+         coalesce(any_value(batch_first_day), min(day)) AS first_day,
+         count(day) AS trips,
+         count(*) FILTER (WHERE day > last_day) AS after_last_day
+  FROM d GROUP BY file
+)
+SELECT f.file, f.folder, f.first_day, f.last_day, f.trips,
+  CAST(CASE WHEN f.first_day IS NULL THEN 0 ELSE greatest(
+    date_diff('day', f.first_day, f.last_day) + 1
+    - (SELECT count(DISTINCT d.day) FROM d WHERE d.file = f.file
+       AND d.day BETWEEN f.first_day AND f.last_day), 0) END AS INTEGER) AS empty_days,
+  CAST(f.after_last_day AS INTEGER) AS after_last_day
+FROM f
+"""
