@@ -184,7 +184,9 @@ def merge_trips(current: DataFrame | None, batch: DataFrame) -> DataFrame:
     so merging batches one by one, all at once or twice gives the same table.
     """
     cols = ["trip_id"] + [c for c in TRIP_COLUMNS if c != "trip_id"]
-    merged = batch.select(*cols) if current is None else current.select(*cols).unionByName(batch.select(*cols))
+    merged = batch.select(*cols)
+    if current is not None:
+        merged = current.select(*cols).unionByName(merged)
     return latest_per_key(merged, ["trip_id"], list(UPSERT_ORDER))
 
 
