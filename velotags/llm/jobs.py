@@ -6,10 +6,10 @@ per document, page, vector match or piece.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotags.llm import mixing, quality_rules
+from velotags.llm import mixing, near_duplicates, packing, quality_model, quality_rules
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -28,3 +28,30 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     plan = mixing.plan_mix(_table(spark, sf_dir, "documents").select("doc_id", "source", "text"))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     return plan.select("doc_id", "size", "source_size", "target", taken, "source")
+
+
+def _held_out(parts: int, part: int) -> Column:
+    """Whether a document is kept from training: by checksum of its id; never if it has none."""
+    digest = F.crc32(F.col("doc_id").cast("string").cast("binary"))
+    return F.coalesce(digest % parts == part, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The classifier's score of every document, fitted without the held-out quarter."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    trees = quality_model.train_quality_model(docs, _table(spark, sf_dir, "labels").where(~_held_out(4, 2)))
+    scored = quality_model.score_quality(docs, trees).drop("text")
+    predicted = (F.col("score") >= 0.7).cast("int").alias("predicted")
+    return scored.select("doc_id", _held_out(4, 2).alias("held_out"), "score", predicted)
+
+
+def near_duplicates_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of alike texts that every document belongs to, and the one kept of each."""
+    return near_duplicates.near_duplicate_groups(_table(spark, sf_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every token of every document goes in sequences of 2,048, with checksums of the ids."""
+    pieces = packing.pack_documents(_table(spark, sf_dir, "documents"))
+    length = (F.octet_length("ids") / 4).cast("long").alias("length")
+    return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

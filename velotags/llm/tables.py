@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from velotags.sources.sinks import new_run_folder, write_new_parquet
+from velotags.sources.sinks import new_run_folder
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -13,5 +13,5 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     Later reads neither repeat the work nor depend on the executors that did it.
     """
     path = new_run_folder(df.sparkSession, name)
-    write_new_parquet(df, path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
