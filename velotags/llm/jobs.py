@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotags.llm import mixing, near_duplicates, packing, quality_model, quality_rules
+from velotags.llm import language_model, mixing, near_duplicates, packing, quality_model, quality_rules
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     pieces = packing.pack_documents(_table(spark, sf_dir, "documents"))
     length = (F.octet_length("ids") / 4).cast("long").alias("length")
     return pieces.select("doc_id", "start", length, F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How probable every document is under a language model learnt without the held-out fifth."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    tuning = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    scored = language_model.score_texts(docs, ~_held_out(5, 1), tuning)
+    return scored.select("doc_id", _held_out(5, 1).alias("held_out"), *scored.columns[1:])
