@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from velotags.llm import language_model, mixing, near_duplicates, packing, quality_model, quality_rules
+from velotags.llm import (
+    language_model,
+    license_scan,
+    mixing,
+    near_duplicates,
+    packing,
+    page_text,
+    quality_model,
+    quality_rules,
+    url_filter,
+    vector_index,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -63,3 +74,38 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     tuning = F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
     scored = language_model.score_texts(docs, ~_held_out(5, 1), tuning)
     return scored.select("doc_id", _held_out(5, 1).alias("held_out"), *scored.columns[1:])
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    return vector_index.nearest_neighbours(_table(spark, sf_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether every page's url is allowed or blocked, and by which rule."""
+    judged = url_filter.filter_urls(_table(spark, sf_dir, "pages").select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "excess")
+
+
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes."""
+    found = license_scan.scan_licenses(_table(spark, sf_dir, "documents"))
+    phrases = F.filter("matches", lambda m: m["phrase"])
+
+    def joined(matches: Column | str) -> Column:
+        return F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))))
+
+    places = F.transform(phrases, lambda m: m["first_word"])
+    return found.select(
+        "doc_id", "n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        joined(phrases).alias("base_labels"), joined("matches").alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = page_text.extract_text(_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -105,9 +105,10 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_dup_lines": F.size("_lines") - F.size(F.array_distinct("_lines")),
         "n_repeat_words": covered,
     }
-    return arrays.select(
-        "_row.*", F.struct(*(c.cast("long").alias(k) for k, c in measures.items())).alias("measures")
-    )
+    # A generator of one row: else a filter on the verdict would be moved below
+    # the arrays, with every measure written out again inside it.
+    one = F.explode(F.array(F.struct(*(c.cast("long").alias(k) for k, c in measures.items()))))
+    return arrays.select("_row", one.alias("measures")).select("_row.*", "measures")
 
 
 def compile_rules(rules: tuple[Rule, ...] = RULES) -> Column:
