@@ -28,6 +28,7 @@ BANDS, ROWS = 32, 4
 # A pair at 75 % similarity agrees on 96 of the 128 minima, 5 fewer per standard deviation.
 LEAST_AGREEING = 69
 NEIGHBOURS = 4
+FILTER_BITS = 1 << 27  # 16 MB
 
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
@@ -145,6 +146,25 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return rated.where(F.col("agreeing") >= LEAST_AGREEING)
 
 
+def _with_partner(texts: DataFrame, ends: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose node ``ends`` lists.
+
+    A bitmap of hashed nodes, never larger than FILTER_BITS, drops most others before the
+    join, so their texts are not shuffled. The join itself is exact.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    placed = ends.select(place.alias("place")).groupBy(F.expr("place >> 6").alias("slot"))
+    slots = placed.agg(F.expr("bit_or(1L << int(place & 63))").alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 64, np.int64)
+    bitmap[slots.column("slot").to_numpy()] = slots.column("bits").to_numpy()
+
+    def listed(places: pd.Series) -> pd.Series:
+        at = places.fillna(0).to_numpy(np.int64)
+        return pd.Series(bitmap[at >> 6] >> (at & 63) & 1 == 1)
+
+    return texts.where(F.pandas_udf(listed, "boolean")(place)).join(ends, "node", "left_semi")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` whose full sets overlap by ``percent`` of their union or more."""
     left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
@@ -170,7 +190,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     nodes = stage(grouped, "nodes")
     pairs = stage(candidate_pairs(nodes), "candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(ends, "node", "left_semi")
+    texts = _with_partner(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), ends)
     sets = stage(texts.mapInArrow(_sets, "node LONG, shingles ARRAY<LONG>"), "shingles")
 
     each = pairs.select("a", "b", "agreeing", F.explode(F.array("a", "b")).alias("node"))
