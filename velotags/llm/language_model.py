@@ -28,7 +28,7 @@ CONTEXTS = 8  # frequent words that serve as contexts; 0 stands for a text's sta
 HEAVY = 1000  # words of a slice that compete for that
 CLASSES = 24  # of context counts, each twice the one below
 EM_ROUNDS = 8
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 END = np.uint64(1)  # stands for the end mark among word hashes
 
 
