@@ -36,10 +36,10 @@ class Rule:
 
 # Measures are SQL expressions over the struct that `measure_text` adds.
 RULES = (
-    Rule("mean_word_length", "measures.word_chars / measures.n_words", 2, 15),
-    Rule("symbols_per_word", "measures.n_symbols / measures.n_words", high=0.3),
-    Rule("stop_word_share", "measures.n_stop_words / measures.n_words", low=0.06),
-    Rule("duplicate_line_share", "measures.n_dup_lines / measures.n_lines", high=0.5),
+    Rule("mean_word_length", "try_divide(measures.word_chars, measures.n_words)", 2, 15),
+    Rule("symbols_per_word", "try_divide(measures.n_symbols, measures.n_words)", high=0.3),
+    Rule("stop_word_share", "try_divide(measures.n_stop_words, measures.n_words)", low=0.06),
+    Rule("duplicate_line_share", "try_divide(measures.n_dup_lines, measures.n_lines)", high=0.5),
 )
 
 _INDEX = 1 << 31  # a window's position; Spark arrays are shorter
