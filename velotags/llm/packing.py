@@ -8,7 +8,10 @@ and every partition fills sequences in order, so alike documents share them.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -62,35 +65,35 @@ def curve_places(texts: pa.Array) -> np.ndarray:
 class WordEncoder:
     """Token ids of texts for tokenizers whose tokens never span white space.
 
-    Each distinct word is encoded once and kept until the cache is full.
+    The words met first, which are the frequent ones, are encoded once and kept.
     """
 
     def __init__(self, path: str) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
+        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: pa.Array, end: int) -> list[np.ndarray]:
-        """The ids of each text, then ``end``."""
+    def encode(self, texts: pa.Array, end: int) -> list[bytes]:
+        """The ids of each text, then ``end``, as unsigned integers of the width that the vocabulary needs."""
         words = split_words(texts, lower=False)
         distinct = words.distinct.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
         fresh = [w for w in distinct if w not in self.known]
-        for word, found in zip(fresh, self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(found.ids, np.uint32)
-        pieces = [self.known[w] for w in distinct]
-        sizes = np.array([len(p) for p in pieces], np.int64)
-        flat = np.concatenate([*pieces, np.zeros(0, np.uint32)])
-        firsts = np.cumsum(sizes) - sizes
-        out = []
-        for start, stop in zip(words.starts[:-1], words.starts[1:], strict=True):
-            codes = words.codes[start:stop]
-            lengths = sizes[codes]
-            within = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            out.append(np.append(flat[np.repeat(firsts[codes], lengths) + within], np.uint32(end)))
-        return out
+        encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+        new = {w: array(self.kind, x.ids).tobytes() for w, x in zip(fresh, encoded, strict=True)}
+        pieces = [self.known.get(w) or new.get(w, b"") for w in distinct]
+        self.known.update(islice(new.items(), max(0, CACHED_WORDS - len(self.known))))
+        stream, last = [pieces[c] for c in words.codes.tolist()], array(self.kind, [end]).tobytes()
+        bounds = zip(words.starts[:-1], words.starts[1:], strict=True)
+        return [b"".join(stream[start:stop]) + last for start, stop in bounds]
+
+
+@lru_cache(1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a worker process."""
+    return WordEncoder(path)
 
 
 class _Filler:
@@ -149,12 +152,11 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, size: int = 2
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-        narrow = np.uint16 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        encoder = word_encoder(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
         for batch in text_slices(batches, "text"):
-            ids = [x.astype(narrow).tobytes() for x in encoder.encode(batch.column("text"), end)]
+            ids = encoder.encode(batch.column("text"), end)
             places = pa.array(curve_places(batch.column("text")))
-            width = pa.array(np.full(len(ids), narrow().itemsize, np.int32))
+            width = pa.array(np.full(len(ids), array(encoder.kind).itemsize, np.int32))
             columns = [batch.column("doc_id").cast(pa.int64()), places, width, pa.array(ids, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "width", "ids"])
 
