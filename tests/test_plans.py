@@ -25,10 +25,10 @@ def test_report_parses_xml_once_and_broadcasts_languages(spark, sf001):
     assert "partial_count" in plan
 
 
-def test_trip_parse_runs_after_the_spread_not_in_the_scan(spark, sf001):
+def test_trip_parse_runs_once_above_the_scan(spark, sf001):
     plan = _plan(bikeshare.busiest_bike(spark, sf001))
     assert "Generate inline" in plan
-    assert "DataFilters: []" in plan
+    assert "DataFilters: []" in plan and plan.count("FileScan parquet") == 1
     assert "partial_sum" in plan and "TakeOrderedAndProject" in plan
 
 
@@ -74,3 +74,8 @@ def test_scans_read_only_the_needed_columns(spark, sf001):
     plan = _plan(reports.language_list_duplicates(spark, sf001))
     assert "ReadSchema: struct<line_no:bigint,value:string>" in plan
     assert "GreaterThanOrEqual(line_no,2)" in plan
+
+
+def test_reports_parse_the_dump_once(spark, sf001):
+    for job in (reports.language_share_by_year, reports.language_rank_changes, reports.top_languages_for_year):
+        assert _plan(job(spark, sf001)).count("from_xml(") == 1, job.__name__

@@ -85,17 +85,3 @@ def test_missing_exports_are_skipped(spark, tmp_path):
     (raw / "stations.csv").write_text("1,A,1.0,2.0,3,L,2014-01-01\n")
     written = write_line_tables(spark, str(raw), str(tmp_path / "out"))
     assert list(written) == ["station_lines"]
-
-
-def test_spread_only_touches_scans_of_few_splits(spark):
-    from velotags.sources.lines import SPREAD_BELOW, SPREAD_TO, spread
-
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=max(SPREAD_BELOW, cores)).selectExpr(
-        "'f' AS file", "id AS line_no", "'' AS value"
-    )
-    assert spread(many) is many
-    one = many.coalesce(1)
-    spread_one = spread(one)
-    assert spread_one.rdd.getNumPartitions() == min(cores, SPREAD_TO)
-    assert spread_one.count() == 1000

@@ -10,9 +10,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer as written in the exports: an optional minus sign and digits only.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 # A decimal number: optional minus sign, digits with an optional fraction.
-DECIMAL_PATTERN = r"^-?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_PATTERN = r"^-?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def split_keep_empty(col: Column | str) -> Column:
@@ -27,7 +27,7 @@ def split_drop_trailing_empty(col: Column | str) -> Column:
     drops trailing empty strings behaves.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return F.split(F.regexp_replace(c, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(c, r",+\z", ""), ",", -1)
 
 
 def field(fields: Column, index: int) -> Column:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A row line is a line whose first non-blank characters are "<row " (with a space).
 ROW_LINE_PATTERN = r"^\s*<row "
 CORRUPT_COLUMN = "_malformed"
+# The whole line is one row element: attributes, then nothing or plain text inside.
+_ATTRIBUTE = r"""\s+[^\s=<>"'/]+\s*=\s*(?:"[^"<]*+"|'[^'<]*+')"""
+SINGLE_ELEMENT_PATTERN = rf"^\s*<row(?:{_ATTRIBUTE})*+\s*(?:/>|>[^<]*+</row\s*>)\s*\z"
 
 
 def is_row_line(value: Column) -> Column:
@@ -36,6 +39,9 @@ def attribute_struct(value: Column, attributes: Sequence[str]) -> Column:
     return F.from_xml(value, schema, options)
 
 
-def ends_element(value: Column) -> Column:
-    """A well-formed single element line ends with ``>`` once trailing blanks are cut."""
-    return F.rtrim(value).endswith(">")
+def is_single_element(value: Column) -> Column:
+    """True if the line is one row element with nothing but blanks around it.
+
+    The XML reader takes the first element of a value and ignores what follows it.
+    """
+    return value.rlike(SINGLE_ELEMENT_PATTERN)

@@ -43,9 +43,9 @@ def frequent_values(df: DataFrame, col: str, min_share: float) -> DataFrame:
     """Values making up at least ``min_share`` of all rows, with their counts.
 
     Counting is exact: a partial-then-final count per value ships one row per
-    value and task, however skewed the values are. The total is a scalar
-    subquery, so no row is joined against it.
+    value and task, however skewed the values are. The total sums these counts in a
+    scalar subquery that reuses their shuffle.
     """
     counts = df.groupBy(col).agg(F.count("*").alias("count"))
-    total = df.select(F.count("*")).scalar()
+    total = counts.select(F.sum("count")).scalar()
     return counts.filter(F.col("count") >= F.lit(min_share) * total)

@@ -8,15 +8,18 @@ listed twice counts once. Malformed rows are quarantined, never fatal.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velotags.functions.tags import split_tags, year_prefix
-from velotags.operators.joins import semi_join
+from velotags.operators.joins import bounded_broadcast, semi_join
 from velotags.operators.sampling import head_of_blocks
 from velotags.operators.sketches import frequent_values
 from velotags.operators.topk import top_k_per_group
 from velotags.plans import inputs
+from velotags.plans.loads import load_post_lines, read_loaded_posts
 from velotags.sources.languages import (
     LANGUAGE_ROWS_SQL,
     LANGUAGES_SQL,
@@ -87,12 +90,17 @@ def top_languages_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_languages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ten most tagged languages of each year 2010-2020, in report order.
 
-    Writes the report table (and keeps malformed post rows out of it) and
-    returns it read back in report order.
+    The dump is parsed once into ``posts`` under ``out_dir``, which also keeps
+    the malformed rows (``read_post_quarantine``); the table goes to ``report``
+    beside it and is returned read back in report order.
     """
     out = out_dir or new_run_folder(spark, "top_languages")
-    top_languages_report(spark, data_dir).coalesce(1).write.mode("errorifexists").parquet(out)
-    return in_report_order(spark.read.schema(REPORT_SCHEMA).parquet(out))
+    posts_dir, report_dir = os.path.join(out, "posts"), os.path.join(out, "report")
+    load_post_lines(read_lines(spark, data_dir, POST_LINES), posts_dir)
+    occurrences = tag_occurrences(read_loaded_posts(spark, posts_dir))
+    report = top_languages_of(occurrences, inputs.languages(spark, data_dir))
+    report.coalesce(1).write.mode("errorifexists").parquet(report_dir)
+    return in_report_order(spark.read.schema(REPORT_SCHEMA).parquet(report_dir))
 
 
 def show_report(report: DataFrame, years: tuple[int, int] = REPORT_YEARS, k: int = REPORT_TOP) -> None:
@@ -127,10 +135,11 @@ def top_languages_for_year(
     """
     counts = language_counts(inputs.post_tags(spark, data_dir), inputs.languages(spark, data_dir))
     if year is None:
-        chosen = counts.select(F.max("year")).scalar()
+        # The counts have one row per year and language, so one task can hold them.
+        chosen = F.max("year").over(Window.partitionBy())
     else:
         chosen = F.lit(year)
-    of_year = counts.filter(F.col("year") == chosen)
+    of_year = counts.withColumn("_chosen", chosen).filter("year = _chosen")
     w = Window.orderBy(F.col("count").desc(), "language")
     top = of_year.orderBy(F.col("count").desc(), "language").limit(k)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "language", "count")
@@ -139,16 +148,14 @@ def top_languages_for_year(
 def language_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's share of all tag occurrences of its year.
 
-    Tags are counted per (year, tag) once; the year totals and the language
-    rows both come from that one aggregate, so the dump is parsed once.
+    Tags are counted per (year, tag) and listed ones marked; the year totals
+    come from a window over these counts, so the dump is parsed once.
     """
     tag_counts = inputs.post_tags(spark, data_dir).groupBy("year", "tag").agg(F.count("*").alias("count"))
-    totals = tag_counts.groupBy("year").agg(F.sum("count").cast("bigint").alias("year_tags"))
-    counts = semi_join(tag_counts, inputs.languages(spark, data_dir), "tag", "language").select(
-        "year", F.col("tag").alias("language"), "count"
-    )
-    joined = counts.join(totals, "year")
-    return joined.select(
+    listed = bounded_broadcast(inputs.languages(spark, data_dir).select("language"))
+    marked = tag_counts.join(listed, F.col("tag") == F.col("language"), "left")
+    total = F.sum("count").over(Window.partitionBy("year")).cast("bigint")
+    return marked.withColumn("year_tags", total).filter("language IS NOT NULL").select(
         "year",
         "language",
         "count",
@@ -188,12 +195,11 @@ def language_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("year").orderBy(F.col("count").desc(), "language")
     ranked = counts.withColumn("rank", F.row_number().over(w))
     lo, hi = REPORT_YEARS
-    top = ranked.filter(F.col("year").between(lo, hi) & (F.col("rank") <= REPORT_TOP))
-    prev = ranked.select(
-        (F.col("year") + 1).alias("year"), "language", F.col("rank").alias("prev_rank")
-    )
-    joined = top.join(prev, ["year", "language"], "left")
-    return joined.select(
+    by_language = Window.partitionBy("language").orderBy("year")
+    year_before = F.lag("year").over(by_language) == F.col("year") - 1
+    followed = ranked.withColumn("prev_rank", F.when(year_before, F.lag("rank").over(by_language)))
+    top = followed.filter(F.col("year").between(lo, hi) & (F.col("rank") <= REPORT_TOP))
+    return top.select(
         F.col("year").alias("Year"),
         F.col("language").alias("Language"),
         F.col("rank").cast("int").alias("rank"),

@@ -33,38 +33,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
-# Tables whose size is fixed by nature (a station list, a language dictionary):
-# a single task reads them faster than a shuffle could spread them.
-SMALL_TABLES = (STATION_LINES, LANGUAGE_LINES)
-
-
 def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a stored line table, keeping only the three line columns."""
-    lines = read_table(spark, data_dir, table).select(*LINE_COLUMNS)
-    return lines if table in SMALL_TABLES else spread(lines)
-
-
-# Scans with fewer splits than this (and than the cores) are spread, over at
-# most SPREAD_TO tasks. Any input large enough for the shuffle to matter is
-# split into more parts than this by the file reader anyway.
-SPREAD_BELOW = 16
-SPREAD_TO = 64
-
-
-def spread(lines: DataFrame) -> DataFrame:
-    """Give a scan of very few splits more tasks.
-
-    A file stored as one Parquet row group is read by a single task, which
-    would leave every later per-line step on one core. Such scans are
-    hash-partitioned on (file, line_no), a deterministic placement that a
-    retried task reproduces. Scans with SPREAD_BELOW splits or more are left
-    untouched, so large inputs never pay for this shuffle.
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    splits = lines.rdd.getNumPartitions()
-    if splits >= min(cores, SPREAD_BELOW):
-        return lines
-    return lines.repartition(min(cores, SPREAD_TO), "file", "line_no")
+    return read_table(spark, data_dir, table).select(*LINE_COLUMNS)
 
 
 def drop_edge_lines(lines: DataFrame, head: int = 0, tail: int = 0) -> DataFrame:

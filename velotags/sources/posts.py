@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from velotags.functions.tags import split_tags, year_prefix
 from velotags.functions.text import strict_integer
-from velotags.functions.xml import CORRUPT_COLUMN, attribute_struct, ends_element, is_row_line
+from velotags.functions.xml import CORRUPT_COLUMN, attribute_struct, is_row_line, is_single_element
 
 # Attributes the jobs read; every other attribute of a row is ignored.
 POST_ATTRIBUTES = ("Id", "PostTypeId", "CreationDate", "Tags")
@@ -39,7 +39,7 @@ def classify_post_lines(lines: DataFrame) -> DataFrame:
         F.inline(F.array(attribute_struct(F.col("value"), POST_ATTRIBUTES))),
     )
     malformed = F.col("row_line") & (
-        F.col(CORRUPT_COLUMN).isNotNull() | ~ends_element(F.col("value"))
+        F.col(CORRUPT_COLUMN).isNotNull() | ~is_single_element(F.col("value"))
     )
     return parsed.select(
         "file",
