@@ -149,7 +149,8 @@ def test_url_parts_and_rules(spark):
 
 
 def test_url_models_block_look_alikes(spark):
-    hosts = [f"{a}{b}.org" for a in ("garden", "river", "school", "music", "north") for b in ("house", "club", "news", "lab", "works")]
+    first = "garden river school music north green family city travel sport".split()
+    hosts = [f"{a}{b}.org" for a in first for b in "house club news lab works world blog shop press guide".split()]
     hosts += ["casino-royal.org", "best-casino.org", "free-bets.org"]
     judged = url_filter.filter_urls(spark.createDataFrame([(f"http://{h}/a",) for h in [*hosts, "best-casinos.org"]], "url STRING"))
     verdicts = {r.host: r.verdict for r in judged.collect()}

@@ -23,7 +23,7 @@ from velotags.llm.tables import stage
 from velotags.llm.words import hash_words, split_words, text_slices
 
 DIMENSIONS, BITS = 4, 8
-CACHED_WORDS = 300_000
+CACHED_WORDS = 1_000_000  # some 200 MB
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
