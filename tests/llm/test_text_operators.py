@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from velotags.llm import language_model, license_scan, near_duplicates, packing, page_text, quality_model, quality_rules, url_filter
 
@@ -111,7 +112,6 @@ def test_hilbert_curve_moves_one_step_at_a_time():
 def test_base_scores_match_word_counts_and_the_model_is_no_worse(spark):
     texts = [(i, f"{SENTENCE} {i % 7}") for i in range(60)] + [(90, None), (91, "unseen wörds only")]
     docs = spark.createDataFrame(texts, "doc_id LONG, text STRING")
-    from pyspark.sql import functions as F
 
     found = language_model.score_texts(docs, F.col("doc_id") < 50, F.col("doc_id") % 5 == 0).collect()
     tokens = {i: WORD.findall(lowered(t)) + ["\n"] for i, t in texts}
@@ -127,6 +127,23 @@ def test_base_scores_match_word_counts_and_the_model_is_no_worse(spark):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+def test_bigram_scores_match_a_plain_count(spark):
+    texts = ["a b c", "a b", None, "", "b A\tb c c", "x a b", "c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    found = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") < 5, F.lit(False)).collect()}
+    split = [[*(t or "").lower().split(), "</s>"] for t in texts]
+    words = Counter(w for t in split[:5] for w in t)
+    pairs = Counter(p for t in split[:5] for p in zip(["</s>", *t], t))
+    for doc, tokens in enumerate(split):
+        score = 0.0
+        for before, word in zip(["</s>", *tokens], tokens):
+            anywhere = words[word] / words.total()
+            after = pairs[before, word] / words[before] if words[before] else anywhere
+            # Without texts to tune on, the weights stay as they start.
+            score += math.log10(0.4 * after + 0.5 * anywhere + 0.1 / (len(words) + 1))
+        assert found[doc] == pytest.approx(score)
+
+
 def test_trees_learn_and_stay_constant_without_contrast():
     rng = np.random.default_rng(3)
     x = rng.normal(size=(4000, 5))

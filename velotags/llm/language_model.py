@@ -1,20 +1,19 @@
-"""Score texts with an n-gram language model by deleted interpolation.
-
-A token's probability given its context mixes three maximum-likelihood
-estimates: after this context, anywhere, and any word alike. The context is
-the latest of the corpus's most frequent words, which carries the language and
-topic of a text further than the word just before does. The mixture weights
-depend on how often the context was seen; expectation-maximisation learns them
-on counts that the estimates leave out.
-
-Counts cover all texts. Equal pairs of context and word are rated once, and
-the ratings return to blocks of texts, so no task or driver holds the
-vocabulary.
+"""Score texts with a bigram language model by deleted interpolation.
+
+A token's probability mixes three maximum-likelihood estimates: after the
+token before it, anywhere, and any word alike. The mixture weights depend on
+how often the token before was seen; expectation-maximisation learns them on
+texts that the estimates leave out.
+
+Texts are dealt into blocks of limited size. Each block counts its words and
+pairs, Spark adds up equal ones over all blocks, and a block gets back the
+counts that other blocks changed. So all pairs of the corpus count, and no
+task or driver holds the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,83 +21,106 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from velotags.llm.tables import stage
-from velotags.llm.words import Words, hash_words, split_words, text_slices
+from velotags.llm.words import hash_words, mix_bits, split_words
 
-CONTEXTS = 8  # frequent words that serve as contexts; 0 stands for a text's start
-HEAVY = 1000  # words of a slice that compete for that
-CLASSES = 24  # of context counts, each twice the one below
-EM_ROUNDS = 8
+FITTED, TUNED, OTHER = range(3)  # what a block's texts are for; its number modulo 3
+CLASSES = 48  # of counts of the token before, each twice the one below
+EM_ROUNDS = 20
 BLOCK_BYTES = 8 << 20
-END = np.uint64(1)  # stands for the end mark among word hashes
+END = np.uint64(2)  # stands for the end mark among word hashes
+
+
+class Block(NamedTuple):
+    """Tokens of a block's texts, as places in its sorted distinct ``keys`` of words and pairs."""
 
+    keys: np.ndarray
+    counts: np.ndarray
+    word: np.ndarray
+    pair: np.ndarray
+    before: np.ndarray
+    starts: np.ndarray
 
-def _frequent_words(docs: DataFrame) -> list[int]:
-    """Hashes of the most frequent words, from the leading words of every slice of the corpus."""
 
-    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            words = split_words(batch.column("text"))
-            counts = np.bincount(words.codes, minlength=len(words.distinct))
-            top = np.argsort(-counts, kind="stable")[:HEAVY]
-            yield pa.RecordBatch.from_arrays([pa.array(hash_words(words.distinct)[top].view(np.int64)), pa.array(counts[top])], ["word", "n"])
+class Totals(NamedTuple):
+    """Tokens, and distinct ones, that estimates rest on."""
 
-    counts = docs.select("text").mapInArrow(leading, "word LONG, n LONG").groupBy("word").agg(F.sum("n").alias("n"))
-    return [r.word for r in counts.orderBy(F.desc("n"), "word").limit(CONTEXTS).collect()]
+    tokens: int
+    distinct: int
 
 
-def _tokens(words: Words, frequent: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and context of every token, each text's end mark included, and the texts' bounds."""
-    hashes = hash_words(words.distinct) if len(words.codes) else np.zeros(0, np.uint64)
+def read_block(texts: pa.Table) -> Block:
+    """Words have even keys and pairs odd ones. The first token of a text follows an end mark."""
+    words = split_words(texts.column("text"))
     starts = words.starts + np.arange(len(words.starts))
     tokens = np.full(starts[-1], END, np.uint64)
     inner = np.ones(len(tokens), bool)
     inner[starts[1:] - 1] = False
-    tokens[inner] = hashes[words.codes]
-    mark = np.zeros(len(tokens), np.int64)
-    for k, word in enumerate(frequent):
-        mark[tokens == np.int64(word).view(np.uint64)] = k + 1
-    # The latest marked place before each token, if it is in the same text.
-    place = np.arange(len(tokens))
-    latest = np.maximum.accumulate(np.where(mark > 0, place, -1))
-    before = np.concatenate([[-1], latest[:-1]])
-    context = np.where(before >= np.repeat(starts[:-1], np.diff(starts)), mark[before], 0)
-    return tokens, context.astype(np.uint64), starts
-
-
-def _pairs(tokens: np.ndarray, context: np.ndarray) -> np.ndarray:
-    """One key for each token and context: the context stands in the low bits."""
-    return tokens & ~np.uint64(15) | context
-
-
-def _learn_weights(vocabulary: DataFrame, contexts: dict[int, int], total: int, distinct: int) -> list[list[float]]:
-    """For each class of context count, the weights of the three estimates, longest first."""
-    weights = [[0.4, 0.5, 0.1] for _ in range(CLASSES)]
-    tuned = vocabulary.where("tuned > 0")
+    if len(words.codes):
+        tokens[inner] = (hash_words(words.distinct) & ~np.uint64(1))[words.codes]
+    before = np.concatenate([[END], tokens[:-1]])
+    pairs = mix_bits(before * np.uint64(0x9E3779B97F4A7C15) + tokens) | np.uint64(1)
+    keys, places = np.unique(np.concatenate([tokens, pairs]).view(np.int64), return_inverse=True)
+    word, pair = places[: len(tokens)], places[len(tokens) :]
+    end = np.searchsorted(keys, np.int64(END))
+    return Block(keys, np.bincount(places), word, pair, np.concatenate([[end], word[:-1]]), starts)
+
+
+def _count(texts: pa.Table) -> pa.Table:
+    block = read_block(texts)
+    number = np.full(len(block.keys), texts.column("block")[0].as_py(), np.int64)
+    return pa.table({"block": number, "key": block.keys, "n": block.counts})
+
+
+def _corpus_counts(texts: pa.Table, answers: pa.Table) -> tuple[Block, np.ndarray, np.ndarray]:
+    """A block with the fitted and the tuned count of each key: its own unless ``answers`` has another."""
+    block, use = read_block(texts), texts.column("block")[0].as_py() % 3
+    fitted, tuned = (block.counts * (use == u) for u in (FITTED, TUNED))
+    at = np.searchsorted(block.keys, answers.column("key").to_numpy())
+    fitted[at], tuned[at] = answers.column("fitted").to_numpy(), answers.column("tuned").to_numpy()
+    return block, fitted, tuned
+
+
+def estimates(block: Block, counts: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
+    """Class of the token before, and the three estimates, for each token.
+
+    A token before that was never seen tells nothing, so the first estimate is then the second.
+    """
+    seen = counts[block.before]
+    anywhere = counts[block.word] / max(totals.tokens, 1)
+    after = np.where(seen > 0, counts[block.pair] / np.maximum(seen, 1), anywhere)
+    kind = np.minimum(np.frexp(seen)[1], CLASSES - 1)
+    return kind, np.array([after, anywhere, np.full(len(seen), 1 / (totals.distinct + 1))])
+
+
+def learn_weights(kind: np.ndarray, parts: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Mixture weights of each class, from the estimates of ``n`` held-out tokens each."""
+    weights = np.tile([0.4, 0.5, 0.1], (CLASSES, 1))
     for _ in range(EM_ROUNDS):
-        parts = _estimates(contexts, total, distinct, weights, "fitted", "word_fitted")
-        mixture = parts[0] + parts[1] + parts[2]
-        sums = [F.sum(F.col("tuned") * p / mixture).alias(f"w{k}") for k, p in enumerate(parts)]
-        for r in tuned.groupBy(_by_context(contexts, _frequency_class).alias("kind")).agg(*sums).collect():
-            # An imagined token for each estimate keeps all weights above 0.
-            seen = [r[f"w{k}"] + 1 for k in range(3)]
-            weights[r.kind] = [s / sum(seen) for s in seen]
+        shares = weights[kind].T * parts
+        shares *= n / shares.sum(axis=0)
+        # An imagined token, shared as at first, keeps all weights above 0.
+        sums = np.array([np.bincount(kind, s, minlength=CLASSES) for s in shares]).T + [0.4, 0.5, 0.1]
+        weights = sums / sums.sum(axis=1, keepdims=True)
     return weights
 
 
-def _frequency_class(count: int) -> int:
-    return min(max(count, 0).bit_length(), CLASSES - 1)
+def _held_out_estimates(blocks: DataFrame, answers: DataFrame, totals: Totals) -> pa.Table:
+    """How many tokens of the tuning texts have which estimates, rounded to some 9 %.
 
+    Rounding bounds the rows: there are a few hundred levels of each estimate at any size of the corpus.
+    """
 
-def _by_context(contexts: dict[int, int], value) -> Column:
-    """A column with ``value`` of the context's count."""
-    return F.get(F.array(*(F.lit(value(contexts.get(k, 0))) for k in range(CONTEXTS + 1))), F.col("context"))
-
+    def tally(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        block, fitted, _ = _corpus_counts(texts, answers)
+        kind, parts = estimates(block, fitted, totals)
+        with np.errstate(divide="ignore"):
+            levels = np.maximum(np.round(4 * np.log2(parts[:2])), -999).astype(np.int64)
+        rows, n = np.unique(np.array([kind, *levels]), axis=1, return_counts=True)
+        return pa.table({"kind": rows[0], "after": rows[1], "anywhere": rows[2], "n": n})
 
-def _estimates(contexts: dict[int, int], total: int, distinct: int, weights: list[list[float]], pair: str, word: str) -> list[Column]:
-    """The three weighted estimates of a row's token from its counts."""
-    w = [_by_context(contexts, lambda n, k=k: weights[_frequency_class(n)][k]) for k in range(3)]
-    after = F.col(pair) / _by_context(contexts, lambda n: float(max(n, 1)))
-    return [w[0] * after, w[1] * F.col(word) / float(max(total, 1)), w[2] / float(distinct + 1)]
+    texts, counts = (df.where(F.col("block") % 3 == TUNED).groupBy("block") for df in (blocks, answers))
+    tallies = texts.cogroup(counts).applyInArrow(tally, "kind LONG, after LONG, anywhere LONG, n LONG")
+    return tallies.groupBy("kind", "after", "anywhere").agg(F.sum("n").alias("n")).toArrow()
 
 
 def score_texts(docs: DataFrame, training: Column, tuning: Column) -> DataFrame:
@@ -109,63 +131,47 @@ def score_texts(docs: DataFrame, training: Column, tuning: Column) -> DataFrame:
     one end mark a text; null and empty texts are the end mark alone. Returns
     doc_id, n_tokens, n_known (tokens that training texts have), train_tokens,
     base_score (log10 under add-half word frequencies) and score (log10 under the model).
-    Words are told apart by 60 bits of their hashes.
+    Words, and pairs of them, are told apart by 63 bits of their hashes.
     """
-    marks = (F.coalesce(training, F.lit(False)).alias("training"), F.coalesce(tuning, F.lit(False)).alias("tuning"))
-    marked = docs.select("doc_id", "text", *marks)
-    frequent = _frequent_words(docs)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text", BLOCK_BYTES):
-            tokens, context, starts = _tokens(split_words(batch.column("text")), frequent)
-            pairs, inverse = np.unique(_pairs(tokens, context), return_inverse=True)
-            training, tuning = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("training", "tuning"))
-            columns = [pa.array(pairs.view(np.int64))]
-            for rows in (training & ~tuning, training & tuning):
-                counts = np.bincount(inverse[np.repeat(rows, np.diff(starts))], minlength=len(pairs))
-                columns.append(pa.array(counts.astype(np.int64)))
-            yield pa.RecordBatch.from_arrays(columns, ["pair", "fitted", "tuned"])
-
-    word, context = F.shiftright("pair", 4).alias("word"), F.col("pair").bitwiseAND(15).cast("int").alias("context")
-    counted = marked.mapInArrow(count, "pair LONG, fitted LONG, tuned LONG").select(word, context, "fitted", "tuned")
-    by_pair = counted.repartition("word").groupBy("word", "context").agg(F.sum("fitted").alias("fitted"), F.sum("tuned").alias("tuned"))
-    whole = Window.partitionBy("word")
-    vocabulary = stage(by_pair.withColumns({f"word_{c}": F.sum(c).over(whole) for c in ("fitted", "tuned")}), "vocabulary")
-
-    sums = vocabulary.groupBy("context").agg(F.sum("fitted").alias("fitted"), F.sum("tuned").alias("tuned")).collect()
-    seen = vocabulary.where("word_fitted + word_tuned > 0")
-    distinct = seen.groupBy("word").agg(F.lit(1)).count()
-    fitted, total = sum(r.fitted for r in sums), sum(r.fitted + r.tuned for r in sums)
-    weights = _learn_weights(vocabulary, {r.context: r.fitted for r in sums}, fitted, distinct)
-
-    known = {"n": F.col("fitted") + F.col("tuned"), "word_n": F.col("word_fitted") + F.col("word_tuned")}
-    parts = _estimates({r.context: r.fitted + r.tuned for r in sums}, total, distinct, weights, "n", "word_n")
-    pair = F.shiftleft("word", 4).bitwiseOR(F.col("context").cast("long")).alias("pair")
-    rated = vocabulary.withColumns(known).select(pair, "word_n", F.log10(parts[0] + parts[1] + parts[2]).cast("float").alias("score"))
-
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + size // BLOCK_BYTES)).cast("int").alias("block")
-    blocks = docs.select("doc_id", "text", place)
-
-    def ask(table: pa.Table) -> pa.Table:
-        tokens, context, _ = _tokens(split_words(table.column("text")), frequent)
-        pairs = np.unique(_pairs(tokens, context)).view(np.int64)
-        return pa.table({"block": np.full(len(pairs), table.column("block")[0].as_py(), np.int32), "pair": pairs})
+    use = F.when(training & tuning, TUNED).when(training, FITTED).otherwise(OTHER)
+    marked = docs.select("doc_id", "text", use.alias("use"))
+    sizes = {r.use: r.size or 0 for r in marked.groupBy("use").agg(F.sum(F.octet_length("text")).alias("size")).collect()}
+    count = F.get(F.array(*(F.lit(1 + sizes.get(u, 0) // BLOCK_BYTES) for u in range(3))), F.col("use"))
+    number = F.pmod(F.xxhash64("doc_id", "text"), count) * 3 + F.col("use")
+    blocks = marked.select("doc_id", "text", number.cast("long").alias("block"))
+
+    same = Window.partitionBy("key")
+    role, n = F.col("block") % 3, F.col("n")
+    counted = blocks.select("block", "text").groupBy("block").applyInArrow(_count, "block LONG, key LONG, n LONG")
+    summed = counted.withColumns({
+        "fitted": F.sum(F.when(role == FITTED, n).otherwise(0)).over(same),
+        "tuned": F.sum(F.when(role == TUNED, n).otherwise(0)).over(same),
+        "once": (F.col("key") % 2 == 0) & (F.max("block").over(same) == F.col("block")),
+    })
+    elsewhere = F.col("fitted") + F.col("tuned") > F.when(role == OTHER, 0).otherwise(n)
+    answers = stage(summed.where(elsewhere | F.col("once")).drop("n"), "token-counts")
+
+    both = F.col("fitted") + F.col("tuned")
+    sums = answers.where("once").agg(F.sum("fitted"), F.count_if(F.col("fitted") > 0), F.sum(both), F.count_if(both > 0)).first()
+    fitted, known = Totals(sums[0] or 0, sums[1]), Totals(sums[2] or 0, sums[3])
+    answers = answers.drop("once")
+    held_out = _held_out_estimates(blocks, answers, fitted)
+    kind, after, anywhere, n_held_out = (held_out.column(c).to_numpy() for c in ("kind", "after", "anywhere", "n"))
+    parts = np.array([np.exp2(after / 4), np.exp2(anywhere / 4), np.full(len(kind), 1 / (fitted.distinct + 1))])
+    weights = learn_weights(kind, parts, n_held_out)
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, context, starts = _tokens(split_words(texts.column("text")), frequent)
-        pairs = answers.column("pair").to_numpy()
-        order = np.argsort(pairs)
-        at = order[np.searchsorted(pairs, _pairs(tokens, context).view(np.int64), sorter=order)]
-        n = answers.column("word_n").to_numpy()
-        base = np.log10((n + 0.5) / (total + 0.5 * (distinct + 1)))
-        score = answers.column("score").to_numpy().astype(np.float64)
-        known, base, score = (np.add.reduceat(v[at], starts[:-1]) for v in ((n > 0).astype(np.int64), base, score))
+        block, fitted, tuned = _corpus_counts(texts, answers)
+        counts = fitted + tuned
+        kind, parts = estimates(block, counts, known)
+        score = np.log10((weights[kind].T * parts).sum(axis=0))
+        n = counts[block.word]
+        base = np.log10((n + 0.5) / (known.tokens + 0.5 * (known.distinct + 1)))
+        n_known, base, score = (np.add.reduceat(v, block.starts[:-1]) for v in ((n > 0).astype(np.int64), base, score))
         return pa.table({
-            "doc_id": texts.column("doc_id"), "n_tokens": np.diff(starts), "n_known": known,
-            "train_tokens": np.full(len(texts), total), "base_score": base, "score": score,
+            "doc_id": texts.column("doc_id"), "n_tokens": np.diff(block.starts), "n_known": n_known,
+            "train_tokens": np.full(len(texts), known.tokens), "base_score": base, "score": score,
         })
 
-    answers = blocks.groupBy("block").applyInArrow(ask, "block INT, pair LONG").join(rated, "pair")
     schema = "doc_id LONG, n_tokens LONG, n_known LONG, train_tokens LONG, base_score DOUBLE, score DOUBLE"
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)
