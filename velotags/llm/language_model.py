@@ -60,9 +60,10 @@ def read_block(texts: pa.Table) -> Block:
     before = np.concatenate([[END], tokens[:-1]])
     pairs = mix_bits(before * np.uint64(0x9E3779B97F4A7C15) + tokens) | np.uint64(1)
     keys, places = np.unique(np.concatenate([tokens, pairs]).view(np.int64), return_inverse=True)
+    places = places.astype(np.int32)
     word, pair = places[: len(tokens)], places[len(tokens) :]
     end = np.searchsorted(keys, np.int64(END))
-    return Block(keys, np.bincount(places), word, pair, np.concatenate([[end], word[:-1]]), starts)
+    return Block(keys, np.bincount(places), word, pair, np.concatenate([[end], word[:-1]], dtype=np.int32), starts)
 
 
 def _count(texts: pa.Table) -> pa.Table:
@@ -71,25 +72,26 @@ def _count(texts: pa.Table) -> pa.Table:
     return pa.table({"block": number, "key": block.keys, "n": block.counts})
 
 
-def _corpus_counts(texts: pa.Table, answers: pa.Table) -> tuple[Block, np.ndarray, np.ndarray]:
-    """A block with the fitted and the tuned count of each key: its own unless ``answers`` has another."""
+def _corpus_counts(texts: pa.Table, answers: pa.Table, training: str) -> tuple[Block, np.ndarray]:
+    """A block with the count of each key in training texts: its own unless ``answers`` has another.
+
+    ``training`` is "known" for all these texts and "fitted" for those that estimates rest on while weights are learnt.
+    """
     block, use = read_block(texts), texts.column("block")[0].as_py() % 3
-    fitted, tuned = (block.counts * (use == u) for u in (FITTED, TUNED))
-    at = np.searchsorted(block.keys, answers.column("key").to_numpy())
-    fitted[at], tuned[at] = answers.column("fitted").to_numpy(), answers.column("tuned").to_numpy()
-    return block, fitted, tuned
+    counts = block.counts * (use == FITTED or (use == TUNED and training == "known"))
+    counts[np.searchsorted(block.keys, answers.column("key").to_numpy())] = answers.column(training).to_numpy()
+    return block, counts
 
 
-def estimates(block: Block, counts: np.ndarray, totals: Totals) -> tuple[np.ndarray, np.ndarray]:
-    """Class of the token before, and the three estimates, for each token.
+def estimates(block: Block, counts: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each token the class of the one before, its estimate after that one, and anywhere.
 
-    A token before that was never seen tells nothing, so the first estimate is then the second.
+    A token before that was never seen tells nothing, so both estimates are then equal.
     """
     seen = counts[block.before]
-    anywhere = counts[block.word] / max(totals.tokens, 1)
+    anywhere = counts[block.word] / max(tokens, 1)
     after = np.where(seen > 0, counts[block.pair] / np.maximum(seen, 1), anywhere)
-    kind = np.minimum(np.frexp(seen)[1], CLASSES - 1)
-    return kind, np.array([after, anywhere, np.full(len(seen), 1 / (totals.distinct + 1))])
+    return np.minimum(np.frexp(seen)[1], CLASSES - 1), after, anywhere
 
 
 def learn_weights(kind: np.ndarray, parts: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -104,17 +106,16 @@ def learn_weights(kind: np.ndarray, parts: np.ndarray, n: np.ndarray) -> np.ndar
     return weights
 
 
-def _held_out_estimates(blocks: DataFrame, answers: DataFrame, totals: Totals) -> pa.Table:
+def _held_out_estimates(blocks: DataFrame, answers: DataFrame, tokens: int) -> pa.Table:
     """How many tokens of the tuning texts have which estimates, rounded to some 9 %.
 
     Rounding bounds the rows: there are a few hundred levels of each estimate at any size of the corpus.
     """
 
     def tally(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block, fitted, _ = _corpus_counts(texts, answers)
-        kind, parts = estimates(block, fitted, totals)
+        kind, *parts = estimates(*_corpus_counts(texts, answers, "fitted"), tokens)
         with np.errstate(divide="ignore"):
-            levels = np.maximum(np.round(4 * np.log2(parts[:2])), -999).astype(np.int64)
+            levels = np.maximum(np.round(4 * np.log2(parts)), -999).astype(np.int64)
         rows, n = np.unique(np.array([kind, *levels]), axis=1, return_counts=True)
         return pa.table({"kind": rows[0], "after": rows[1], "anywhere": rows[2], "n": n})
 
@@ -142,29 +143,31 @@ def score_texts(docs: DataFrame, training: Column, tuning: Column) -> DataFrame:
 
     same = Window.partitionBy("key")
     role, n = F.col("block") % 3, F.col("n")
+
+    def total(*uses: int) -> Column:
+        return F.sum(F.when(role.isin(*uses), n).otherwise(0)).over(same)
+
     counted = blocks.select("block", "text").groupBy("block").applyInArrow(_count, "block LONG, key LONG, n LONG")
-    summed = counted.withColumns({
-        "fitted": F.sum(F.when(role == FITTED, n).otherwise(0)).over(same),
-        "tuned": F.sum(F.when(role == TUNED, n).otherwise(0)).over(same),
-        "once": (F.col("key") % 2 == 0) & (F.max("block").over(same) == F.col("block")),
-    })
-    elsewhere = F.col("fitted") + F.col("tuned") > F.when(role == OTHER, 0).otherwise(n)
-    answers = stage(summed.where(elsewhere | F.col("once")).drop("n"), "token-counts")
-
-    both = F.col("fitted") + F.col("tuned")
-    sums = answers.where("once").agg(F.sum("fitted"), F.count_if(F.col("fitted") > 0), F.sum(both), F.count_if(both > 0)).first()
+    once = (F.col("key") % 2 == 0) & (F.max("block").over(same) == F.col("block"))
+    summed = counted.withColumns({"known": total(FITTED, TUNED), "fitted": total(FITTED), "once": once})
+    elsewhere = F.col("known") > F.when(role == OTHER, 0).otherwise(n)
+    # Only texts to tune on read the fitted count; leaving it out elsewhere keeps rows small.
+    fitted = F.when(F.col("once") | (role == TUNED), F.col("fitted")).alias("fitted")
+    answers = stage(summed.where(elsewhere | F.col("once")).select("block", "key", "known", fitted, "once"), "token-counts")
+
+    totals = [t for c in ("fitted", "known") for t in (F.sum(c), F.count_if(F.col(c) > 0))]
+    sums = answers.where("once").agg(*totals).first()
     fitted, known = Totals(sums[0] or 0, sums[1]), Totals(sums[2] or 0, sums[3])
     answers = answers.drop("once")
-    held_out = _held_out_estimates(blocks, answers, fitted)
+    held_out = _held_out_estimates(blocks, answers, fitted.tokens)
     kind, after, anywhere, n_held_out = (held_out.column(c).to_numpy() for c in ("kind", "after", "anywhere", "n"))
     parts = np.array([np.exp2(after / 4), np.exp2(anywhere / 4), np.full(len(kind), 1 / (fitted.distinct + 1))])
     weights = learn_weights(kind, parts, n_held_out)
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        block, fitted, tuned = _corpus_counts(texts, answers)
-        counts = fitted + tuned
-        kind, parts = estimates(block, counts, known)
-        score = np.log10((weights[kind].T * parts).sum(axis=0))
+        block, counts = _corpus_counts(texts, answers, "known")
+        kind, after, anywhere = estimates(block, counts, known.tokens)
+        score = np.log10(weights[kind, 0] * after + weights[kind, 1] * anywhere + weights[kind, 2] / (known.distinct + 1))
         n = counts[block.word]
         base = np.log10((n + 0.5) / (known.tokens + 0.5 * (known.distinct + 1)))
         n_known, base, score = (np.add.reduceat(v, block.starts[:-1]) for v in ((n > 0).astype(np.int64), base, score))
@@ -174,4 +177,5 @@ def score_texts(docs: DataFrame, training: Column, tuning: Column) -> DataFrame:
         })
 
     schema = "doc_id LONG, n_tokens LONG, n_known LONG, train_tokens LONG, base_score DOUBLE, score DOUBLE"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, schema)
+    counts = answers.select("block", "key", "known")
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(add_up, schema)
