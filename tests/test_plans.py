@@ -79,3 +79,8 @@ def test_scans_read_only_the_needed_columns(spark, sf001):
 def test_reports_parse_the_dump_once(spark, sf001):
     for job in (reports.language_share_by_year, reports.language_rank_changes, reports.top_languages_for_year):
         assert _plan(job(spark, sf001)).count("from_xml(") == 1, job.__name__
+
+
+def test_trip_jobs_parse_each_line_once(spark, sf001):
+    for job in (bikeshare.bike_idle_gaps, bikeshare.bike_relocations, bikeshare.station_name_variants):
+        assert _plan(job(spark, sf001)).count("FileScan parquet") == 1, job.__name__

@@ -38,23 +38,24 @@ def with_previous(
     row of a bucket needs the previous bucket's last row: the first and last
     rows of every bucket (at most two per bucket) are ranked again per key,
     where ``lag`` hands each first row the last row before it. The rows then
-    come back together with a union, with no join and no second pass over the
-    input.
+    come back together with a union, without a join. The struct of previous
+    values is built below the first window, so both branches need the same
+    columns and share one shuffle, and the input is read once.
     """
     keys = list(key_cols)
     cols = list(df.columns)
-    values = F.struct(*value_cols)
     in_bucket = Window.partitionBy(*keys, bucket_col).orderBy(*order_cols)
-    ranked = df.select(
+    ranked = df.select(*cols, F.struct(*value_cols).alias("_values")).select(
         *cols,
-        F.lag(values).over(in_bucket).alias("_prev"),
+        "_values",
+        F.lag("_values").over(in_bucket).alias("_prev"),
         F.lead(F.lit(1)).over(in_bucket).isNull().alias("_last"),
     )
     inner = ranked.filter(F.col("_prev").isNotNull()).select(*cols, "_prev")
     edges = ranked.filter(F.col("_prev").isNull() | F.col("_last"))
     by_key = Window.partitionBy(*keys).orderBy(*order_cols)
     firsts = (
-        edges.select(*cols, "_prev", F.lag(values).over(by_key).alias("_carry"))
+        edges.select(*cols, "_prev", F.lag("_values").over(by_key).alias("_carry"))
         .filter(F.col("_prev").isNull())
         .select(*cols, F.col("_carry").alias("_prev"))
     )

@@ -9,7 +9,7 @@ never by arrival order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from velotags.functions.geo import planar_distance
@@ -20,6 +20,7 @@ from velotags.operators.sketches import approx_distinct, approx_quantiles
 from velotags.operators.spatial import all_pairs, farthest_pair, nearest_neighbors
 from velotags.operators.topk import arg_max, top_k_per_group, top_n
 from velotags.plans import inputs
+from velotags.sources.sinks import work_root
 from velotags.sources.stations import STATIONS_SQL
 from velotags.sources.trips import TRIPS_SQL
 
@@ -68,14 +69,16 @@ def busiest_bike(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_bike_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip of the busiest bike, numbered in time order.
 
-    The bike (one row) filters the trips through a broadcast semi join, and the
-    numbering is split by start day so even a bike with a huge share of all
-    trips is numbered by many tasks.
+    The bike (one row) filters the trips through a broadcast semi join. Its
+    trips are checkpointed, as the numbering reads them twice; that is split by
+    start day, so even a bike with a huge share of all trips is numbered by
+    many tasks.
     """
     trips = inputs.trips(spark, data_dir)
     bike = F.broadcast(busiest_bike_of(trips).select("bike_id"))
     route = trips.join(bike, "bike_id", "left_semi").withColumn("_day", _day())
-    numbered = sequence_numbers(route, ["bike_id"], "_day", TRIP_ORDER, "seq")
+    work_root(spark)
+    numbered = sequence_numbers(route.checkpoint(), ["bike_id"], "_day", TRIP_ORDER, "seq")
     return numbered.select(
         F.col("seq").cast("bigint").alias("seq"),
         "trip_id",
@@ -357,13 +360,9 @@ def station_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     names = uses.groupBy("terminal", "name").agg(
         F.count("*").alias("uses"), F.min("at").alias("first_seen"), F.max("at").alias("last_seen")
     )
-    multi = (
-        names.groupBy("terminal")
-        .agg(F.count("*").alias("_names"))
-        .filter(F.col("_names") >= 2)
-        .select("terminal")
-    )
-    return names.join(multi, "terminal", "left_semi")
+    of_terminal = Window.partitionBy("terminal")
+    counted = names.withColumn("_names", F.count("*").over(of_terminal))
+    return counted.filter(F.col("_names") >= 2).drop("_names")
 
 
 def top_routes(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -207,10 +207,15 @@ def load_trips_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trip ids resent with different contents: versions, lines and the current row."""
+    """Trip ids resent with different contents: versions, lines and the current row.
+
+    A digest stands for a version's fields, so lines shuffle as short rows.
+    """
     trips = inputs.trips(spark, data_dir)
     fields = [c for c in TRIP_FIELDS if c != "trip_id"]
-    versions = trips.groupBy("trip_id", *fields).agg(
+    # As JSON, a null differs from an empty text and fields can't run into each other.
+    digest = F.unhex(F.md5(F.to_json(F.struct(*fields)).cast("binary")))
+    versions = trips.groupBy("trip_id", digest.alias("_version")).agg(
         F.count("*").alias("_lines"),
         F.max(F.struct("file", "line_no", "duration")).alias("_last"),
     )
