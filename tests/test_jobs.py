@@ -144,6 +144,26 @@ def test_upsert_keeps_latest_and_is_idempotent(spark, small_dir):
     assert sorted(rows(again)) == sorted(rows(table))
 
 
+def test_upsert_merges_only_new_files_into_its_table(spark, small_dir, tmp_path):
+    out = str(tmp_path / "out")
+    first = rows(loads.load_trips_upsert(spark, small_dir, out))
+    assert sorted(rows(loads.load_trips_upsert(spark, small_dir, out))) == sorted(first)
+    # An invented later batch corrects trip 1 and adds trip 6.
+    later = "\n".join(
+        [
+            "1,60,2013-08-29 14:13,Alpha,1,2013-08-29 14:14,Beta,2,10,Subscriber,94107",
+            "6,120,2013-09-02 8:00,Alpha,1,2013-09-02 8:02,Beta,2,10,Subscriber,94107",
+            "7,x",
+        ]
+    )
+    files = {"feed00/trips_20130831.csv": TRIPS, "feed00/trips_20130902.csv": later}
+    grown = write_tables(spark, str(tmp_path / "grown"), {"trip_lines": files})
+    merged = {r.trip_id: r.duration for r in loads.load_trips_upsert(spark, grown, out).collect()}
+    assert merged == {1: 60, 2: 4800, 3: 9001, 4: 1800, 5: 61, 6: 120}
+    parsed = loads.read_trip_quarantine(spark, f"{out}/lines").groupBy("file").count().collect()
+    assert sorted(map(tuple, parsed)) == [("feed00/trips_20130831.csv", 1), ("feed00/trips_20130902.csv", 1)]
+
+
 def test_batch_coverage(spark, small_dir):
     got = rows(loads.batch_coverage(spark, small_dir))
     assert got == [

@@ -10,6 +10,7 @@ checkpoint folder.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from velotags.operators.dedup import latest_per_key, repeated_values
 from velotags.plans import inputs
 from velotags.sources.lines import POST_LINES, STATION_LINES, TRIP_LINES, read_lines
-from velotags.sources.sinks import new_run_folder
+from velotags.sources.sinks import has_published, new_run_folder, publish_version, published_path
 from velotags.sources.stations import STATION_COLUMNS, classify_station_lines, ingest_station_lines
 from velotags.sources.posts import POST_COLUMNS, POST_ROWS_SQL, classify_post_lines, ingest_post_lines
 from velotags.sources.stations import STATION_ROWS_SQL
@@ -191,19 +192,30 @@ def merge_trips(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 
 def load_trips_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge all trip batches into the current-trips table and write it.
+    """Merge the trip batches that are new to ``out_dir`` into its current-trips table.
 
+    The names of merged batch files are kept in ``merged``, so a later run parses new
+    files alone and one without any changes nothing. Each run publishes the
+    table anew under ``current`` and returns it.
     Invalid lines go to the quarantine and never change the table. The merge
     is a per-key ``max_by`` with partial aggregation, so a trip id resent
     many times never gathers its versions in one task.
     """
     out = out_dir or new_run_folder(spark, "trips_current")
-    staged = os.path.join(out, "lines")
-    load_trip_lines(read_lines(spark, data_dir, TRIP_LINES), staged)
-    merged = merge_trips(None, read_loaded_trips(spark, staged))
-    table = os.path.join(out, "current")
-    merged.write.mode("errorifexists").parquet(table)
-    return spark.read.parquet(table)
+    table, merged = os.path.join(out, "current"), os.path.join(out, "merged")
+    lines, current = read_lines(spark, data_dir, TRIP_LINES), None
+    if has_published(spark, table):
+        current = spark.read.parquet(published_path(spark, table))
+        lines = lines.join(spark.read.schema("file STRING").parquet(merged), "file", "left_anti")
+    staged = os.path.join(out, "lines", f"load={uuid.uuid4().hex}")
+    load_trip_lines(lines, staged)
+    files = spark.read.schema(TRIP_STORE_SCHEMA).parquet(staged).select("file").distinct()
+    if current is None:
+        files.limit(0).write.mode("append").parquet(merged)
+    # After a stop between the next two writes, these files are merged again, which changes nothing.
+    path = publish_version(merge_trips(current, read_loaded_trips(spark, staged)), table)
+    files.write.mode("append").parquet(merged)
+    return spark.read.parquet(path)
 
 
 def trip_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tempfile
 import time
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,6 +70,19 @@ def publish_version(df: DataFrame, table_dir: str, partition_by: str | None = No
     return path
 
 
+def has_published(spark: SparkSession, table_dir: str) -> bool:
+    """Whether any version of the table at ``table_dir`` was published."""
+    try:
+        published_path(spark, table_dir)
+    except FileNotFoundError:
+        return False
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def published_path(spark: SparkSession, table_dir: str) -> str:
     """The folder of the latest published version of the table at ``table_dir``."""
     versions = spark.read.schema("version STRING").parquet(os.path.join(table_dir, PUBLISHED))
