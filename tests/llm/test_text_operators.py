@@ -74,6 +74,16 @@ def test_near_duplicates_match_all_pairs(docs):
             assert row.kept == (row.doc_id == row.component_id)
 
 
+def test_near_duplicates_among_many_texts_with_one_template(spark):
+    template = " ".join(f"t{i}" for i in range(174))
+    ids = np.random.default_rng(5).permutation(400).tolist()
+    # Texts 2 k and 2 k + 1 overlap by 79 %, all others by 72 %.
+    texts = [f"{template} {' '.join(f'p{i // 2}x{k}' for k in range(9))} {' '.join(f'o{i}x{k}' for k in range(22))}" for i in range(400)]
+    rows = spark.createDataFrame(list(zip(ids, texts, strict=True)), "doc_id LONG, text STRING")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(rows).collect()}
+    assert found == {ids[i]: min(ids[i], ids[i ^ 1]) for i in range(400)}
+
+
 def test_license_phrases_match_a_word_scan(docs):
     for row in license_scan.scan_licenses(docs.where("doc_id IS NOT NULL")).collect():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(TEXTS[row.doc_id]))

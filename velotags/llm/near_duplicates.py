@@ -2,11 +2,17 @@
 
 Documents with equal shingle sets share one node. Each node has many minima
 under universal hash functions; bands of them put alike nodes into the same
-buckets. Within a bucket a node is compared with its neighbours in id order
-and with the bucket's most central node, so the number of candidates grows
+buckets. Within a bucket a node is first compared with a few neighbours and
+with the bucket's most central node, so the number of candidates grows
 with the bucket's size, not its square. Whole signatures thin the candidates
 out, and Spark intersects the full sets of the rest: first each node's best
 candidate, then only those that would join two components.
+
+Large buckets that still hold several components get an exact second way: a
+prefix-filter join on the rarest shingles of their nodes finds every pair of
+different components that can be alike. A passage that many texts share ranks
+last among their shingles, so it proposes no pairs unless it makes up nearly
+the whole text.
 """
 
 from __future__ import annotations
@@ -29,6 +35,7 @@ BANDS, ROWS = 32, 4
 LEAST_AGREEING = 69
 NEIGHBOURS = 4
 FILTER_BITS = 1 << 27  # 16 MB
+COUNTERS = 1 << 22  # 16 MB
 
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
@@ -126,18 +133,15 @@ def _agreeing(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((matrix(a) == matrix(b)).sum(axis=1).astype(np.int32))
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs (a < b, agreeing) of ``nodes`` (node, buckets, signature) that may be alike."""
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """(bucket, node, members) of every bucket that several ``nodes`` (node, buckets) share."""
     banded = nodes.select("node", F.explode("buckets").alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    crowded = stage(banded.join(shared, "bucket"), "buckets")
-    weights = crowded.groupBy("node").agg(F.sum("members").alias("weight"))
-    large = crowded.where(F.col("members") > NEIGHBOURS + 1)
-    centres = large.join(weights, "node").groupBy("bucket").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("a"))
-    starred = large.join(centres, "bucket").select("a", F.col("node").alias("b"))
-    ordered = crowded.select("bucket", "node").repartitionByRange("bucket", "node").sortWithinPartitions("bucket", "node")
-    pairs = starred.unionByName(ordered.mapInArrow(_neighbours, "a LONG, b LONG")).where("a <> b")
-    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return stage(banded.join(shared, "bucket"), "buckets")
+
+
+def _rated(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``pairs`` (a, b) with the number of minima that agree, where these are enough."""
     signatures = nodes.select("node", "signature")
     left = signatures.select(F.col("node").alias("a"), F.col("signature").alias("_a"))
     right = signatures.select(F.col("node").alias("b"), F.col("signature").alias("_b"))
@@ -146,6 +150,89 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return rated.where(F.col("agreeing") >= LEAST_AGREEING)
 
 
+def candidate_pairs(nodes: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Pairs (a < b, agreeing) of ``nodes`` (node, signature) that share a bucket and may be alike.
+
+    In buckets of up to NEIGHBOURS + 1 nodes these are all pairs.
+    """
+    weights = crowded.groupBy("node").agg(F.sum("members").alias("weight"))
+    large = crowded.where(F.col("members") > NEIGHBOURS + 1)
+    centres = large.join(weights, "node").groupBy("bucket").agg(F.max_by("node", F.struct("weight", -F.col("node"))).alias("a"))
+    starred = large.join(centres, "bucket").select("a", F.col("node").alias("b"))
+    # Large buckets may be split between tasks; the rows of a small one are equal here and stay in one.
+    place = F.when(F.col("members") > NEIGHBOURS + 1, F.col("node")).alias("place")
+    ordered = crowded.select("bucket", "node", place).repartitionByRange("bucket", "place").sortWithinPartitions("bucket", "place")
+    pairs = starred.unionByName(ordered.mapInArrow(_neighbours, "a LONG, b LONG")).where("a <> b")
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return _rated(pairs, nodes)
+
+
+def unsettled_nodes(crowded: DataFrame, found: DataFrame) -> DataFrame:
+    """(node, component) of the nodes in large buckets that hold more than one component."""
+    large = crowded.where(F.col("members") > NEIGHBOURS + 1).join(found, "node", "left")
+    large = large.select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    several = large.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return large.join(several, "bucket", "left_semi").select("node", "component").distinct()
+
+
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return shingles & (COUNTERS - 1)
+
+
+def _shingle_counts(sets: DataFrame) -> np.ndarray:
+    """How many of ``sets`` hold the shingles of each slot; 1 stands for none as well."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            slots, n = np.unique(_slots(batch.column("shingles").flatten().to_numpy()), return_counts=True)
+            total[slots] += n
+        slots = np.flatnonzero(total)
+        for start in range(0, len(slots), 1 << 16):
+            some = slots[start : start + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["slot", "n"])
+
+    summed = sets.select("shingles").mapInArrow(count, "slot LONG, n LONG").groupBy("slot").agg(F.sum("n").alias("n"))
+    often = summed.where("n > 1").toArrow()
+    counts = np.ones(COUNTERS, np.int32)
+    counts[often.column("slot").to_numpy()] = np.minimum(often.column("n").to_numpy(), np.iinfo(np.int32).max)
+    return counts
+
+
+def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Every pair (a < b) of ``sets`` (node, component, shingles) in different components that can overlap by ``percent``.
+
+    All sets are ordered by the same counts, rarest shingles first. The first common shingle of
+    two alike sets has at least their overlap from there on in both, and at least the mean
+    of the overlaps asked for in one of them ("early").
+    """
+    counts = _shingle_counts(sets)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            shingles, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64)
+            owner, often = np.repeat(np.arange(len(sizes)), sizes), counts[_slots(shingles)]
+            order = np.lexsort((shingles, often, owner))
+            size = sizes[owner]
+            rest = size - (np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes))
+            chosen = np.flatnonzero((100 * rest >= percent * size) & (often[order] > 1))
+            early = (100 + percent) * rest[chosen] >= 2 * percent * size[chosen]
+            rows = pa.array(owner[chosen])
+            columns = [batch.column("node").take(rows), batch.column("component").take(rows)]
+            columns += [pa.array(x) for x in (shingles[order[chosen]], size[chosen], rest[chosen], early)]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "component", "shingle", "size", "rest", "early"])
+
+    kind = "node LONG, component LONG, shingle LONG, size LONG, rest LONG, early BOOLEAN"
+    firsts = stage(sets.mapInArrow(first_shingles, kind), "first-shingles")
+    several = firsts.groupBy("shingle").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max("early").alias("any"))
+    firsts = firsts.join(several.where("least < most AND any"), "shingle", "left_semi")
+    left, right = firsts.where("early").alias("l"), firsts.alias("r")
+    enough = (100 + percent) * F.least("l.rest", "r.rest") >= percent * (F.col("l.size") + F.col("r.size"))
+    met = left.join(right, (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.component") != F.col("r.component")) & enough)
+    return met.select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b")).distinct()
+
+
 def _with_partner(texts: DataFrame, ends: DataFrame) -> DataFrame:
     """The rows of ``texts`` whose node ``ends`` lists.
 
@@ -188,7 +275,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
         F.min("doc_id").alias("node"), F.first("buckets").alias("buckets"), F.first("signature").alias("signature")
     )
     nodes = stage(grouped, "nodes")
-    pairs = stage(candidate_pairs(nodes), "candidates")
+    crowded = shared_buckets(nodes)
+    pairs = stage(candidate_pairs(nodes, crowded), "candidates")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     texts = _with_partner(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), ends)
     sets = stage(texts.mapInArrow(_sets, "node LONG, shingles ARRAY<LONG>"), "shingles")
@@ -202,7 +290,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     apart = apart.where(F.coalesce("_a", "a") != F.coalesce("_b", "b")).select("a", "b")
     more = stage(_confirm(apart, sets, percent), "links")
     stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    found = connected_components(stars.unionByName(more))
+    found = stage(connected_components(stars.unionByName(more)), "components")
+
+    unsettled = stage(unsettled_nodes(crowded, found), "unsettled")
+    if not unsettled.isEmpty():
+        texts = _with_partner(docs.select(F.col("doc_id").cast("long").alias("node"), "text"), unsettled.select("node"))
+        sets = stage(texts.mapInArrow(_sets, "node LONG, shingles ARRAY<LONG>").join(unsettled, "node"), "shingles")
+        more = _confirm(stage(_rated(pairs_by_rare_shingles(sets, percent), nodes), "candidates"), sets, percent)
+        stars = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = connected_components(stars.unionByName(more))
 
     # Equal sets meet in their node; its component is that of all their documents.
     named = nodes.select("set_key", "node").join(found, "node", "left")
