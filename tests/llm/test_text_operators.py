@@ -97,6 +97,15 @@ def test_license_phrases_match_a_word_scan(docs):
         assert sorted((m.first_word, m.label) for m in row.matches if m.phrase) == places
 
 
+def test_license_notices_match_across_line_breaks(spark):
+    bsd = "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that"
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided"
+    texts = [f"Some words\n{bsd}", isc, "Redistribution and use in source and binary forms", "modification are permitted with or without", bsd.replace("\n#", "")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING").coalesce(1)
+    found = {r.doc_id: [(m.label, m.first_word, m.last_word, m.share) for m in r.matches] for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {0: [("bsd", 2, 15, 1.0)], 1: [("isc", 0, 19, 1.0)], 2: [], 3: [], 4: [("bsd", 0, 15, 1.0)]}
+
+
 def test_every_token_is_packed_once_and_in_order(docs):
     from tokenizers import Tokenizer
 

@@ -1,11 +1,12 @@
 """Find license notices in texts by exact set-similarity join.
 
-Each line of a text is a block of words, each template a set of words. A line
+Each line of a text is a block of words, and so is each run of as many words as
+a template has, across line breaks; each template is a set of words. A block
 matches when it holds at least ``THRESHOLD`` of a template's words. Templates
-order their words from rare to frequent in the whole corpus. A matching line must hold one
+order their words from rare to frequent in the whole corpus. A matching block must hold one
 of a template's first words in that order (prefix filter), enough words at all
 (length filter), and enough of the words from that first one on (positional
-filter); only lines that pass are compared in full, so no match is missed.
+filter); only blocks that pass are compared in full, so no match is missed.
 """
 
 from __future__ import annotations
@@ -98,8 +99,54 @@ def _template_lines(words: Words, template: list[str]) -> Iterator[tuple[int, fl
             yield int(line), len(common) / len(template)
 
 
-def order_templates(docs: DataFrame, text: str = "text") -> list[tuple[list[str], str]]:
-    """Each template's distinct words, rarest in the corpus first, with its label."""
+def _template_runs(words: Words, text_of: np.ndarray, template: list[str], length: int, lines: list[int]) -> Iterator[tuple[int, int, float]]:
+    """(first word, last word, share of the template's words) of matching runs of ``length`` words that cross a line break.
+
+    Of runs that overlap, the fullest counts; those that touch ``lines``, which match already, are left out.
+    """
+    codes = _codes(words, template)
+    needed = math.ceil(THRESHOLD * len(template))
+    prefix = [c for c in codes[: len(template) - needed + 1] if c >= 0]
+    if (codes >= 0).sum() < needed or not prefix:
+        return
+    spots = np.flatnonzero(np.isin(words.codes, prefix))
+    bits = np.zeros(len(words.distinct), np.int64)
+    bits[codes[codes >= 0]] = np.int64(1) << np.flatnonzero(codes >= 0)
+    held = bits[words.codes]
+    before = np.concatenate([[0], np.cumsum(held != 0)])
+    # A run starts at most length - 1 words before its prefix word, and ends with its text.
+    near = np.zeros(len(held) + 1, np.int64)
+    np.add.at(near, np.maximum(spots - length + 1, 0), 1)
+    np.add.at(near, spots + 1, -1)
+    firsts = np.flatnonzero((np.cumsum(near[:-1]) > 0) & (held != 0))
+    lasts = np.minimum(firsts + length, np.searchsorted(text_of, text_of[firsts], "right")) - 1
+    enough = before[lasts + 1] - before[firsts] >= needed
+    firsts, lasts = firsts[enough], lasts[enough]
+    top, bottom = (np.searchsorted(words.starts, x, "right") - 1 for x in (firsts, lasts))
+    matched = np.zeros(len(words.starts) + 1, np.int64)
+    matched[np.array(lines, np.int64) + 1] = 1
+    matched = np.cumsum(matched)
+    crossing = (top < bottom) & (matched[bottom + 1] == matched[top])
+    firsts, lasts = firsts[crossing], lasts[crossing]
+    union = np.zeros(len(firsts), np.int64)
+    for k in range(length):
+        union |= np.where(firsts + k <= lasts, held[np.minimum(firsts + k, lasts)], 0)
+    common = np.bitwise_count(union)
+    found: list[tuple[int, int, int]] = []
+    end = -1
+    for i in np.flatnonzero(common >= needed):
+        run = (int(common[i]), int(firsts[i]), int(lasts[i]))
+        if firsts[i] > end:
+            found.append(run)
+        elif common[i] > found[-1][0]:
+            found[-1] = run
+        end = lasts[i]
+    for n, first, last in found:
+        yield first, first + int(np.flatnonzero(held[first : last + 1])[-1]), n / len(template)
+
+
+def order_templates(docs: DataFrame, text: str = "text") -> list[tuple[list[str], int, str]]:
+    """Each template's distinct words, rarest in the corpus first, with its length and label."""
     wanted = sorted({w for t in TEMPLATES for w in t.split()})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -111,7 +158,7 @@ def order_templates(docs: DataFrame, text: str = "text") -> list[tuple[list[str]
 
     counts = docs.select(text).mapInArrow(count, "word STRING, n LONG").groupBy("word").agg(F.sum("n").alias("n")).collect()
     frequency = {r.word: r.n for r in counts}
-    return [(sorted(set(t.split()), key=lambda w: (frequency.get(w, 0), w)), label) for t, label in TEMPLATES.items()]
+    return [(sorted(set(t.split()), key=lambda w: (frequency.get(w, 0), w)), len(t.split()), label) for t, label in TEMPLATES.items()]
 
 
 MATCH = "STRUCT<label: STRING, first_word: LONG, last_word: LONG, share: DOUBLE, phrase: BOOLEAN>"
@@ -120,7 +167,7 @@ MATCH = "STRUCT<label: STRING, first_word: LONG, last_word: LONG, share: DOUBLE,
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, matches) of ``docs`` (doc_id, text).
 
-    A match is a phrase (share 1) or a line that holds ``share`` of a template;
+    A match is a phrase (share 1), or a line or a run of words across lines that holds ``share`` of a template;
     words are numbered from 0, and first_word and last_word are the ends of the match. Null and empty
     texts have no words and no matches.
     """
@@ -142,9 +189,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             for phrase, label in PHRASES.items():
                 for at in _phrase_places(words, text_of, phrase):
                     add(at, at + len(phrase.split()) - 1, label, 1.0, True)
-            for template, label in templates:
-                for line, share in _template_lines(words, template):
+            for template, length, label in templates:
+                lines = list(_template_lines(words, template))
+                for line, share in lines:
                     add(words.starts[line], words.starts[line + 1] - 1, label, share, False)
+                for first, last, share in _template_runs(words, text_of, template, length, [line for line, _ in lines]):
+                    add(first, last, label, share, False)
             columns = [batch.column("doc_id").cast(pa.int64()), pa.array(np.diff(starts)), pa.array(matches, kind)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "matches"])
 
