@@ -25,11 +25,16 @@ def keep_rule_abiding(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates; of rows with the same id, one."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    chosen = groups.where("kept").select("doc_id").distinct()
-    kept = docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["doc_id"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, the one with the least id.
+
+    Rows are told apart by a number of their own, as ids can be missing or shared by different texts.
+    """
+    numbered = stage(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates.near_duplicate_groups(numbered.select(F.col("_row").alias("doc_id"), "text"))
+    members = groups.select(F.col("doc_id").alias("_row"), "component_id").join(numbered.select("_row", "doc_id"), "_row")
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("least")
+    chosen = members.groupBy("component_id").agg(least).select("least._row")
+    return numbered.join(chosen, "_row", "left_semi").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from velotags.llm import language_model, license_scan, near_duplicates, packing, page_text, quality_model, quality_rules, url_filter
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -84,6 +85,13 @@ def test_near_duplicates_among_many_texts_with_one_template(spark):
     assert found == {ids[i]: min(ids[i], ids[i ^ 1]) for i in range(400)}
 
 
+def test_one_of_each_group_stays_when_ids_are_missing_or_shared(spark):
+    rows = [(None, SENTENCE), (None, "quite another text about the hills"), (None, None), (7, "one more text about the sea and its fish"), (7, SENTENCE), (3, SENTENCE), (None, SENTENCE)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[1], rows[2], rows[3], rows[5]], key=str)
+
+
 def test_license_phrases_match_a_word_scan(docs):
     for row in license_scan.scan_licenses(docs.where("doc_id IS NOT NULL")).collect():
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(TEXTS[row.doc_id]))
