@@ -207,3 +207,11 @@ def test_page_blocks_outside_an_article_are_judged_by_their_host(spark):
     rows += [(8, "http://a.org/8", f"<nav>Menu</nav>{shared}<article><h1>A&amp;B</h1><p>x <b>y</b>z\n w</article><footer>f"), (9, None, None)]
     found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
     assert found == {i: f"own text number {i} stands here" for i in range(4)} | {8: "A&B x yz w", 9: ""}
+
+
+def test_notices_are_found_across_the_parts_of_a_large_host(spark, monkeypatch):
+    monkeypatch.setattr(page_text, "PAGES", 1)
+    notice = "<div>all prices on this site are given without any tax</div>"
+    rows = [(i, f"http://a.org/{i}", f"{notice if i < 2 else ''}<p>own text number {i} stands here</p>") for i in range(40)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
+    assert found == {i: f"own text number {i} stands here" for i in range(40)}
