@@ -215,3 +215,11 @@ def test_notices_are_found_across_the_parts_of_a_large_host(spark, monkeypatch):
     rows = [(i, f"http://a.org/{i}", f"{notice if i < 2 else ''}<p>own text number {i} stands here</p>") for i in range(40)]
     found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
     assert found == {i: f"own text number {i} stands here" for i in range(40)}
+
+
+def test_only_the_repeated_words_of_a_block_are_left_out(spark):
+    notice = "all prices on this site are given without any tax"
+    own = [" ".join(f"{w}{i}" for w in "red green blue white black grey".split()) for i in range(3)]
+    rows = [(i, f"http://a.org/{i}", f"<div>{notice} {own[i]}</div><p>text number {i}</p>") for i in range(3)]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
+    assert found == {i: f"{own[i]} text number {i}" for i in range(3)}
