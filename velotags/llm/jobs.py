@@ -18,6 +18,9 @@ from velotags.llm import (
     page_text,
     quality_model,
     quality_rules,
+    repeated_runs,
+    secret_scan,
+    tokenizer_alignment,
     url_filter,
     vector_index,
 )
@@ -109,3 +112,40 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = page_text.extract_text(_table(spark, sf_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_runs_of(docs: DataFrame) -> DataFrame:
+    """The longest run of repeated words in every text, and digests of all runs and of the text without them."""
+    found = repeated_runs.find_runs(docs)
+    # The longest; then the one that starts first; then the shortest period.
+    order = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("finer")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    longest = found.select("*", F.array_max(order).alias("longest"), F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"))
+    length, period = F.col("longest.length"), -F.col("longest.finer")
+    return longest.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        length.alias("length"), period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        "runs_sha256", F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def secrets_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every document holds credentials, and how many of each known shape."""
+    found = secret_scan.find_secrets(_table(spark, sf_dir, "documents"))
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.RANDOM)
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [number(kind) for kind, *_ in secret_scan.SHAPES]
+    return found.select("doc_id", *counts, F.sha2(joined(known), 256).alias("base_sha256"), joined("secrets").alias("spans"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, with a digest of their groups."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    aligned = tokenizer_alignment.align_tokenizers(docs, keep=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return aligned.withColumnRenamed("groups", "groups_sha256")
