@@ -1,25 +1,26 @@
 """Which lines of a post dump count as one element, and where the others go."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from velotags.functions.xml import is_single_element
 from velotags.plans import reports
 from velotags.plans.loads import read_post_quarantine
+from velotags.sources.posts import classify_post_lines
 
 # Invented lines; the second half is deliberately corrupted.
 GOOD = [
     '  <row Id="1" />', '<row Id="1"/>\t', "<row Id='1' Title='a > b' />", '<row Id="1"></row>', '<row Id="1" Body="' + "x y " * 50_000 + '" />',
+    '<row Id="1"><note>x</note></row>', '<row Id="1"><!-- a comment --></row>', '<row Id="1">text <b>and</b> more</row>', '<row Id="1"><row Id="2" /></row>',
 ]
 BAD = [
     '<row Id="1" /><row Id="2" />', '<row Id="1" /></posts>', '<row Id="1" /> junk >', '<row Id="1" Body="cut', '<row Id="1" junk />',
+    '<row Id="1" /><note>x</note>', '<row Id="1" /></dump-line><dump-line>', '<row Id="1" Id="2" />',
 ]
 
 
 @pytest.mark.parametrize(("lines", "expected"), [(GOOD, True), (BAD, False)])
 def test_single_elements(spark, lines, expected):
-    rows = spark.createDataFrame([(x,) for x in lines], "value STRING")
-    assert {r[0] for r in rows.select(is_single_element(F.col("value"))).collect()} == {expected}
+    rows = spark.createDataFrame([("p.xml", i, x) for i, x in enumerate(lines)], "file STRING, line_no LONG, value STRING")
+    assert {r.malformed for r in classify_post_lines(rows).collect()} == {not expected}
 
 
 def test_the_yearly_report_keeps_malformed_rows_aside(spark, tmp_path):

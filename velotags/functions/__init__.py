@@ -10,10 +10,9 @@ from velotags.functions.text import (
     strict_integer,
 )
 from velotags.functions.time import month_start, parse_local_minute, whole_minutes_between
-from velotags.functions.xml import attribute_struct, is_row_line
+from velotags.functions.xml import is_row_line, parse_line
 
 __all__ = [
-    "attribute_struct",
     "field",
     "is_row_line",
     "month_start",

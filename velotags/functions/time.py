@@ -35,6 +35,27 @@ def parse_local_minute(text: Column) -> Column:
     )
 
 
+LOCAL_MILLISECOND_PATTERN = (
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9][.][0-9]{3}\z"
+)
+
+
+def parse_local_milliseconds(text: Column) -> Column:
+    """``yyyy-MM-ddTHH:mm:ss.SSS`` text to milliseconds from 1970-01-01 00:00, zone-free; null when it is no real time."""
+    minute = F.try_make_timestamp_ntz(
+        F.substring(text, 1, 4).cast("int"),
+        F.substring(text, 6, 2).cast("int"),
+        F.substring(text, 9, 2).cast("int"),
+        F.substring(text, 12, 2).cast("int"),
+        F.substring(text, 15, 2).cast("int"),
+        F.lit(0),
+    )
+    rest = F.substring(text, 18, 2).cast("long") * 1000 + F.substring(text, 21, 3).cast("long")
+    return F.when(
+        text.rlike(LOCAL_MILLISECOND_PATTERN), local_epoch_seconds(minute) * 1000 + rest
+    )
+
+
 _EPOCH_DAY = "1970-01-01"
 
 

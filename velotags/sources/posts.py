@@ -8,6 +8,7 @@ well-formed element goes to the quarantine instead of failing the job.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,42 +16,54 @@ from pyspark.sql import functions as F
 
 from velotags.functions.tags import split_tags, year_prefix
 from velotags.functions.text import strict_integer
-from velotags.functions.xml import CORRUPT_COLUMN, attribute_struct, is_row_line, is_single_element
+from velotags.functions.xml import is_row_line, is_single_element, parse_line
 
 # Attributes the jobs read; every other attribute of a row is ignored.
 POST_ATTRIBUTES = ("Id", "PostTypeId", "CreationDate", "Tags")
 POST_COLUMNS = ("file", "line_no", "post_id", "creation_date", "tags")
-
-
-def classify_post_lines(lines: DataFrame) -> DataFrame:
-    """Every line with ``row_line``, ``malformed`` and the decoded attributes.
-
-    The parse runs inside a generator (``inline``) so Catalyst keeps a single
-    ``from_xml`` per line instead of copying it into pushed-down filters.
+# Columns that some jobs need besides: attribute and type.
+DETAILS = {
+    "parent_id": ("ParentId", "bigint"),
+    "owner_id": ("OwnerUserId", "bigint"),
+    "score": ("Score", "int"),
+    "title": ("Title", "string"),
+    "body": ("Body", "string"),
+}
+
+
+def classify_post_lines(lines: DataFrame, details: Collection[str] = ()) -> DataFrame:
+    """Every line with ``row_line``, ``malformed`` and the decoded attributes, and those of ``DETAILS`` that are asked for.
+
+    Numbers that are absent, not written as integers or out of range are null. The parse runs inside a
+    generator (``explode``) so Catalyst keeps a single ``from_xml`` per line instead of copying it into
+    pushed-down filters.
     """
+    more = [(column, *DETAILS[column]) for column in details]
     marked = lines.select(
         "file", "line_no", "value", is_row_line(F.col("value")).alias("row_line")
     )
+    attributes = (*POST_ATTRIBUTES, *(name for _, name, _ in more))
     parsed = marked.select(
         "file",
         "line_no",
         "value",
         "row_line",
-        F.inline(F.array(attribute_struct(F.col("value"), POST_ATTRIBUTES))),
-    )
-    malformed = F.col("row_line") & (
-        F.col(CORRUPT_COLUMN).isNotNull() | ~is_single_element(F.col("value"))
+        F.explode(F.array(parse_line(F.col("value"), attributes))).alias("_line"),
     )
+    row = F.get("_line.row", 0)
+    malformed = F.col("row_line") & ~is_single_element(F.col("value"), F.col("_line"))
+    extra = [row[f"_{name}"] if kind == "string" else strict_integer(row[f"_{name}"], kind) for _, name, kind in more]
     return parsed.select(
         "file",
         "line_no",
         "value",
         "row_line",
         malformed.alias("malformed"),
-        strict_integer(F.col("_Id"), "bigint").alias("post_id"),
-        F.col("_PostTypeId").alias("post_type"),
-        F.col("_CreationDate").alias("creation_date"),
-        F.col("_Tags").alias("tags"),
+        strict_integer(row["_Id"], "bigint").alias("post_id"),
+        row["_PostTypeId"].alias("post_type"),
+        row["_CreationDate"].alias("creation_date"),
+        row["_Tags"].alias("tags"),
+        *[value.alias(column) for value, (column, *_) in zip(extra, more, strict=True)],
     )
 
 
@@ -111,6 +124,12 @@ def _attribute_sql(name: str) -> str:
     return f"CASE WHEN {present} THEN {decoded} END"
 
 
+def integer_attribute_sql(name: str, type_name: str) -> str:
+    """An attribute of a row line as an integer; null if absent, not an integer or out of range."""
+    text = _attribute_sql(name)
+    return f"CASE WHEN regexp_full_match({text}, '-?[0-9]+') THEN TRY_CAST({text} AS {type_name}) END"
+
+
 POST_ROWS_SQL = f"""
 SELECT file, line_no, value,
   regexp_matches(value, '^\\s*<row ') AS row_line,
