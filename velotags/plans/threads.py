@@ -17,7 +17,7 @@ from velotags.plans.loads import QUARANTINE, ROW, read_kind
 from velotags.sources.languages import LANGUAGES_SQL
 from velotags.sources.lines import POST_LINES, read_lines
 from velotags.sources.posts import POST_ROWS_SQL, classify_post_lines, integer_attribute_sql
-from velotags.sources.sinks import new_run_folder
+from velotags.sources.sinks import new_run_folder, store
 
 QUESTION, ANSWER = "1", "2"
 
@@ -152,9 +152,7 @@ def current_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["post_id", "file", "line_no", "post_type", "creation_date", "tags", *details]
     latest = latest_per_key(rows.select(*columns), ["post_id"], ["file", "line_no"])
     kept = latest.filter(F.col("post_type").isin(QUESTION, ANSWER)).drop("file", "line_no")
-    path = new_run_folder(spark, "current_posts")
-    kept.write.parquet(path)
-    return spark.read.schema(kept.schema).parquet(path)
+    return store(kept, "current_posts")
 
 
 def questions_of(posts: DataFrame) -> DataFrame:

@@ -46,6 +46,13 @@ def write_new_parquet(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").parquet(path)
 
 
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new run folder and return it reread, so that later uses don't compute it again."""
+    path = new_run_folder(df.sparkSession, name)
+    write_new_parquet(df, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 PUBLISHED = "_published"
 
 
