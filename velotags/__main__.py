@@ -18,10 +18,10 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from velotags.plans import bikeshare, exports, loads, quality, reports
+from velotags.plans import bikeshare, demand, exports, loads, quality, reports, threads
 from velotags.sources.lines import write_line_tables
 
-MODULES = (bikeshare, exports, loads, quality, reports)
+MODULES = (bikeshare, demand, exports, loads, quality, reports, threads)
 
 
 def find_job(name: str):
