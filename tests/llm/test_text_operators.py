@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from velotags.llm import language_model, license_scan, near_duplicates, packing, page_text, quality_model, quality_rules, url_filter
+from velotags.llm import language_model, license_scan, near_duplicates, packing, page_text, quality_model, quality_rules, url_filter, vector_index
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 # Invented texts: null, empty, blank, short, repeated, symbols, shared beginnings and a very long one.
@@ -223,3 +223,36 @@ def test_only_the_repeated_words_of_a_block_are_left_out(spark):
     rows = [(i, f"http://a.org/{i}", f"<div>{notice} {own[i]}</div><p>text number {i}</p>") for i in range(3)]
     found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
     assert found == {i: f"{own[i]} text number {i}" for i in range(3)}
+
+
+def test_pipeline_keeps_columns_of_any_name(spark, tmp_path):
+    """Extra columns are named like those that the stages work with."""
+    texts = [" ".join(f"the word{i}x{j} of other{i}x{j} and" for j in range(20)) for i in range(20)]
+    rows = [(i, text, "a", "mine", 7, "own") for i, text in enumerate(texts)]
+    schema = "doc_id LONG, text STRING, source STRING, kept STRING, measures INT, score STRING, _row INT, _others STRING"
+    docs = spark.createDataFrame([(*r, i, "x") for i, r in enumerate(rows)], schema)
+    spark.createDataFrame([], "doc_id LONG, quality INT, toxic INT").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, apply in corpus_pipeline.STAGES[:4]:
+        kept = apply(spark, docs, str(tmp_path))
+        assert kept.schema.names == docs.schema.names, name
+        rows_left = {tuple(r) for r in kept.collect()}
+        assert rows_left and rows_left <= {tuple(r) for r in docs.collect()}, name
+    packed = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
+    assert packed.select("doc_id").distinct().count() == 20
+
+
+def test_shards_are_searched_and_merged(spark, monkeypatch):
+    monkeypatch.setattr(vector_index, "SHARD_ROWS", 50)
+    monkeypatch.setattr(vector_index, "TASK_SHARDS", 3)
+    monkeypatch.setattr(vector_index, "QUERY_ROWS", 8)
+    vectors = np.random.default_rng(8).normal(size=(600, 8)).astype(np.float32)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    found = vector_index.nearest_neighbours(spark.createDataFrame(rows, "vec_id LONG, embedding ARRAY<FLOAT>")).toPandas()
+    near = vectors.astype(np.float64) @ vectors.astype(np.float64).T
+    np.fill_diagonal(near, -np.inf)
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        assert list(own.sort_values("rank")["rank"]) == list(range(1, 21))
+        assert own.score.to_numpy() == pytest.approx(near[query][own.vec_id])
+        hits += len(set(own.vec_id) & set(np.argsort(-near[query])[:20]))
+    assert found.query_id.nunique() == 30 and hits >= 0.95 * 600

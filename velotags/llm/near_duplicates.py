@@ -184,7 +184,7 @@ def _shingle_counts(sets: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in text_slices(batches, "shingles"):
             slots, n = np.unique(_slots(batch.column("shingles").flatten().to_numpy()), return_counts=True)
             total[slots] += n
         slots = np.flatnonzero(total)
@@ -209,7 +209,7 @@ def pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
     counts = _shingle_counts(sets)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "shingles"):
             lists = batch.column("shingles")
             shingles, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()).astype(np.int64)
             owner, often = np.repeat(np.arange(len(sizes)), sizes), counts[_slots(shingles)]

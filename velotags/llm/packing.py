@@ -8,10 +8,8 @@ and every partition fills sequences in order, so alike documents share them.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +21,7 @@ from velotags.llm.tables import stage
 from velotags.llm.words import hash_words, split_words, text_slices
 
 DIMENSIONS, BITS = 4, 8
-CACHED_WORDS = 1_000_000  # some 200 MB
+CACHED_WORDS = 1_000_000  # some 30 MB
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -65,7 +63,8 @@ def curve_places(texts: pa.Array) -> np.ndarray:
 class WordEncoder:
     """Token ids of texts for tokenizers whose tokens never span white space.
 
-    The words met first, which are the frequent ones, are encoded once and kept.
+    The words met first, which are the frequent ones, are encoded once and kept in flat arrays:
+    their sorted 64-bit hashes, and where the ids of each begin and how many there are.
     """
 
     def __init__(self, path: str) -> None:
@@ -73,21 +72,42 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array, end: int) -> list[bytes]:
+        self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, self.kind)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _look_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids, and the first place and number of those of each word."""
+        hashes = hash_words(distinct) if len(distinct) else np.zeros(0, np.uint64)
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashes
+        known &= at < len(self.hashes)
+        fresh = np.flatnonzero(~known)
+        encoded = [x.ids for x in self.tokenizer.encode_batch_fast(distinct.take(pa.array(fresh)).to_pylist(), add_special_tokens=False)]
+        new_sizes = np.array([len(x) for x in encoded], np.int64)
+        ids = np.concatenate([self.ids, *(np.array(x, self.kind) for x in encoded)])
+        starts, sizes = np.empty(len(distinct), np.int64), np.empty(len(distinct), np.int64)
+        starts[known], sizes[known] = self.starts[at[known]], self.sizes[at[known]]
+        starts[fresh], sizes[fresh] = len(self.ids) + np.cumsum(new_sizes) - new_sizes, new_sizes
+        if len(fresh) and len(self.hashes) + len(fresh) <= CACHED_WORDS:
+            order = np.argsort(hashes[fresh])
+            place, fresh = at[fresh][order], fresh[order]
+            self.hashes = np.insert(self.hashes, place, hashes[fresh])
+            self.starts, self.sizes = np.insert(self.starts, place, starts[fresh]), np.insert(self.sizes, place, sizes[fresh])
+            self.ids = ids
+        return ids, starts, sizes
+
+    def encode(self, texts: pa.Array, end: int) -> pa.Array:
         """The ids of each text, then ``end``, as unsigned integers of the width that the vocabulary needs."""
         words = split_words(texts, lower=False)
-        distinct = words.distinct.to_pylist()
-        fresh = [w for w in distinct if w not in self.known]
-        encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-        new = {w: array(self.kind, x.ids).tobytes() for w, x in zip(fresh, encoded, strict=True)}
-        pieces = [self.known.get(w) or new.get(w, b"") for w in distinct]
-        self.known.update(islice(new.items(), max(0, CACHED_WORDS - len(self.known))))
-        stream, last = [pieces[c] for c in words.codes.tolist()], array(self.kind, [end]).tobytes()
-        bounds = zip(words.starts[:-1], words.starts[1:], strict=True)
-        return [b"".join(stream[start:stop]) + last for start, stop in bounds]
+        ids, starts, sizes = self._look_up(words.distinct)
+        starts, sizes = starts[words.codes], sizes[words.codes]
+        before = np.concatenate([[0], np.cumsum(sizes)])
+        stream = ids[np.arange(before[-1]) + np.repeat(starts - before[:-1], sizes)]
+        bounds = before[words.starts]
+        stream = np.insert(stream, bounds[1:], end)
+        offsets = (bounds + np.arange(len(bounds))) * self.kind.itemsize
+        return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(offsets.astype(np.int32).tobytes()), pa.py_buffer(stream.tobytes())])
 
 
 @lru_cache(1)
@@ -156,8 +176,8 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, size: int = 2
         for batch in text_slices(batches, "text"):
             ids = encoder.encode(batch.column("text"), end)
             places = pa.array(curve_places(batch.column("text")))
-            width = pa.array(np.full(len(ids), array(encoder.kind).itemsize, np.int32))
-            columns = [batch.column("doc_id").cast(pa.int64()), places, width, pa.array(ids, pa.binary())]
+            width = pa.array(np.full(len(ids), encoder.kind.itemsize, np.int32))
+            columns = [batch.column("doc_id").cast(pa.int64()), places, width, ids]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "place", "width", "ids"])
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,9 @@
 
 Vectors are dealt to shards by hash. A shard's graph has levels: few nodes
 with long links above, all nodes below. Each level's links are one flat array
-of neighbour numbers. Every block of queries searches every shard, and the
-shards' best matches are merged.
+of neighbour numbers. Every block of queries searches every shard; a task takes
+several shards one after another and keeps the best matches only, and what
+such tasks found is merged.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ SHARD_ROWS = 4096  # vectors of a shard on average
 LINKS = 16  # chosen neighbours of a node; as many more may link back
 WIDTH = 96  # candidates that a search keeps open
 QUERY_ROWS = 512  # queries of a block
+TASK_SHARDS = 16  # shards that a block of queries searches in one task, some 30 MB
 
 
 def _links(near: np.ndarray) -> np.ndarray:
@@ -129,23 +131,22 @@ def build_index(vectors: DataFrame, longest: float, shards: int) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(build, INDEX)
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matches of a query block in a shard, with inner products in double precision."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            one = {name: batch.column(name)[row] for name in batch.schema.names}
-            rows = one["rows"].as_py()
-            vectors = _matrix(one["vectors"], np.float32, rows)
-            levels = [(np.frombuffer(x["members"], np.int32), np.frombuffer(x["links"], np.int32)) for x in one["levels"].as_py()]
-            levels = [(m, x.reshape(len(m), -1)) for m, x in levels]
-            queries = np.array(one["queries"].as_py(), np.float32)
-            best = search_graph(vectors, levels, queries)
-            query, at = np.nonzero(best >= 0)
-            found = best[query, at]
-            score = np.einsum("nd,nd->n", queries[query].astype(np.float64), vectors[found].astype(np.float64))
-            nodes = np.frombuffer(one["nodes"].as_py(), np.int64)[found]
-            columns = [pa.array(np.array(one["query_nodes"].as_py(), np.int64)[query]), pa.array(nodes), pa.array(score)]
-            yield pa.RecordBatch.from_arrays(columns, ["query_node", "node", "score"])
+def _search(queries: pa.Table, index: pa.Table, k: int) -> pa.Table:
+    """The ``k`` best matches of each query in all shards of ``index``, with inner products in double precision."""
+    asked = np.vstack(queries.column("embedding").to_numpy()).astype(np.float32)
+    nodes, scores = np.zeros((len(asked), 0), np.int64), np.zeros((len(asked), 0))
+    for row in range(len(index)):
+        shard = {name: index.column(name)[row] for name in index.column_names}
+        vectors = _matrix(shard["vectors"], np.float32, shard["rows"].as_py())
+        levels = [(np.frombuffer(x["members"], np.int32), np.frombuffer(x["links"], np.int32)) for x in shard["levels"].as_py()]
+        best = search_graph(vectors, [(m, x.reshape(len(m), -1)) for m, x in levels], asked)
+        near = np.einsum("qd,qkd->qk", asked.astype(np.float64), vectors[best].astype(np.float64))
+        own = np.frombuffer(shard["nodes"].as_py(), np.int64)[best]
+        nodes, scores = np.concatenate([nodes, own], 1), np.concatenate([scores, np.where(best >= 0, near, -np.inf)], 1)
+        order = np.lexsort((nodes, -scores), axis=1)[:, :k]
+        nodes, scores = np.take_along_axis(nodes, order, 1), np.take_along_axis(scores, order, 1)
+    query, at = np.nonzero(scores > -np.inf)
+    return pa.table({"query_node": queries.column("query_node").to_numpy()[query], "node": nodes[query, at], "score": scores[query, at]})
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> DataFrame:
@@ -171,12 +172,20 @@ def nearest_neighbours(vectors: DataFrame, every: int = 20, k: int = 20) -> Data
 
     queries = valid.where(F.col("vec_id") % every == 0).join(groups.select("embedding", "node"), "embedding")
     queries = stage(queries.select("vec_id", F.col("node").alias("query_node"), "embedding"), "queries")
-    asked = queries.dropDuplicates(["query_node"])
-    block = F.pmod(F.xxhash64("query_node"), F.lit(1 + count // every // QUERY_ROWS)).alias("block")
-    blocks = asked.groupBy(block).agg(F.collect_list(F.struct("query_node", "embedding")).alias("_rows"))
-    blocks = blocks.select(F.col("_rows.query_node").alias("query_nodes"), F.col("_rows.embedding").alias("queries"))
-    spread = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    found = spread.join(index, "shard").mapInArrow(_search, "query_node LONG, node LONG, score DOUBLE")
+    asked = queries.dropDuplicates(["query_node"]).select("query_node", "embedding")
+    n_blocks, n_tasks = 1 + count // every // QUERY_ROWS, 1 + (shards - 1) // TASK_SHARDS
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("query_node"), F.lit(n_blocks)))
+    asked = asked.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(n_tasks - 1))))
+    dealt = index.withColumn("part", F.floor(F.col("shard") / TASK_SHARDS).cast("int"))
+    dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))))
+
+    def search(queries: pa.Table, index: pa.Table) -> pa.Table:
+        if not len(queries):
+            return pa.table({"query_node": pa.array([], pa.int64()), "node": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
+        return _search(queries, index, k + 1)
+
+    both = asked.groupBy("block", "part").cogroup(dealt.groupBy("block", "part"))
+    found = both.applyInArrow(search, "query_node LONG, node LONG, score DOUBLE")
     near = Window.partitionBy("query_node").orderBy(F.desc("score"), "node")
     merged = found.withColumn("_rank", F.row_number().over(near)).where(F.col("_rank") <= k + 1).drop("_rank")
     matches = merged.join(groups.select("node", "ids"), "node").select("query_node", "score", F.explode("ids").alias("match"))

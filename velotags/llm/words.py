@@ -20,9 +20,15 @@ class Words(NamedTuple):
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows in pieces of about ``limit`` bytes of text, so memory doesn't follow the batch size."""
+    """The rows in pieces of about ``limit`` bytes of text, so memory doesn't follow the batch size.
+
+    A column of lists counts 8 bytes an element.
+    """
     for batch in batches:
-        ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch.column(column)), 0), dtype=np.int64))
+        values = batch.column(column)
+        lists = pa.types.is_list(values.type)
+        sizes = pc.multiply(pc.list_value_length(values), 8) if lists else pc.binary_length(values)
+        ends = np.cumsum(np.asarray(pc.fill_null(sizes, 0), dtype=np.int64))
         start = 0
         while start < len(ends):
             done = ends[start - 1] if start else 0
