@@ -26,20 +26,26 @@ from velotags.llm.words import hash_words, mix_bits, split_words
 FITTED, TUNED, OTHER = range(3)  # what a block's texts are for; its number modulo 3
 CLASSES = 48  # of counts of the token before, each twice the one below
 EM_ROUNDS = 20
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 12 << 20
 END = np.uint64(2)  # stands for the end mark among word hashes
 
 
 class Block(NamedTuple):
-    """Tokens of a block's texts, as places in its sorted distinct ``keys`` of words and pairs."""
+    """Tokens of a block's texts, as places among its distinct ``keys``: first those of words, then those of pairs, each sorted."""
 
     keys: np.ndarray
+    n_words: int
     counts: np.ndarray
     word: np.ndarray
     pair: np.ndarray
     before: np.ndarray
     starts: np.ndarray
 
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where ``keys`` of this block stand."""
+        of_words, of_pairs = self.keys[: self.n_words], self.keys[self.n_words :]
+        return np.where(keys & 1 == 0, np.searchsorted(of_words, keys), self.n_words + np.searchsorted(of_pairs, keys))
+
 
 class Totals(NamedTuple):
     """Tokens, and distinct ones, that estimates rest on."""
@@ -52,24 +58,29 @@ def read_block(texts: pa.Table) -> Block:
     """Words have even keys and pairs odd ones. The first token of a text follows an end mark."""
     words = split_words(texts.column("text"))
     starts = words.starts + np.arange(len(words.starts))
-    tokens = np.full(starts[-1], END, np.uint64)
-    inner = np.ones(len(tokens), bool)
-    inner[starts[1:] - 1] = False
-    if len(words.codes):
-        tokens[inner] = (hash_words(words.distinct) & ~np.uint64(1))[words.codes]
-    before = np.concatenate([[END], tokens[:-1]])
-    pairs = mix_bits(before * np.uint64(0x9E3779B97F4A7C15) + tokens) | np.uint64(1)
-    keys, places = np.unique(np.concatenate([tokens, pairs]).view(np.int64), return_inverse=True)
-    places = places.astype(np.int32)
-    word, pair = places[: len(tokens)], places[len(tokens) :]
-    end = np.searchsorted(keys, np.int64(END))
-    return Block(keys, np.bincount(places), word, pair, np.concatenate([[end], word[:-1]], dtype=np.int32), starts)
+    hashes = hash_words(words.distinct) & ~np.uint64(1) if len(words.distinct) else np.zeros(0, np.uint64)
+    of_words, numbers = np.unique(np.append(hashes, END).view(np.int64), return_inverse=True)
+    numbers = numbers.astype(np.int32)
+    word = np.insert(numbers[words.codes], words.starts[1:], numbers[-1])
+    del words, hashes
+    before = np.concatenate([numbers[-1:], word[:-1]])
+    spread = of_words.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    pairs = spread[before]
+    pairs += of_words.view(np.uint64)[word]
+    pairs = (mix_bits(pairs) | np.uint64(1)).view(np.int64)
+    order = np.argsort(pairs)
+    pairs = pairs[order]
+    new = np.diff(pairs, prepend=pairs[:1] - 1) != 0
+    pair = np.empty(len(order), np.int32)
+    pair[order] = np.cumsum(new, dtype=np.int32) + np.int32(len(of_words) - 1)
+    counts = np.concatenate([np.bincount(word, minlength=len(of_words)), np.diff(np.flatnonzero(np.append(new, True)))]).astype(np.int32)
+    return Block(np.concatenate([of_words, pairs[new]]), len(of_words), counts, word, pair, before, starts)
 
 
 def _count(texts: pa.Table) -> pa.Table:
     block = read_block(texts)
     number = np.full(len(block.keys), texts.column("block")[0].as_py(), np.int64)
-    return pa.table({"block": number, "key": block.keys, "n": block.counts})
+    return pa.table({"block": number, "key": block.keys, "n": block.counts.astype(np.int64)})
 
 
 def _corpus_counts(texts: pa.Table, answers: pa.Table, training: str) -> tuple[Block, np.ndarray]:
@@ -78,8 +89,8 @@ def _corpus_counts(texts: pa.Table, answers: pa.Table, training: str) -> tuple[B
     ``training`` is "known" for all these texts and "fitted" for those that estimates rest on while weights are learnt.
     """
     block, use = read_block(texts), texts.column("block")[0].as_py() % 3
-    counts = block.counts * (use == FITTED or (use == TUNED and training == "known"))
-    counts[np.searchsorted(block.keys, answers.column("key").to_numpy())] = answers.column(training).to_numpy()
+    counts = block.counts.astype(np.int64) * (use == FITTED or (use == TUNED and training == "known"))
+    counts[block.places(answers.column("key").to_numpy())] = answers.column(training).to_numpy()
     return block, counts
 
 
