@@ -48,6 +48,13 @@ def test_rule_measures_match_plain_counts(docs):
         assert row.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
+def test_windows_with_a_shared_hash_between_them_are_repeated(spark):
+    """The first and second window of three words have equal high halves of their hashes."""
+    text = "a242725 b242725 c242725 a249635 b249635 c249635 a242725 b242725 c242725"
+    measured = quality_rules.measure_text(spark.createDataFrame([(text,)], "text STRING"))
+    assert measured.first().measures.n_repeat_words == 6
+
+
 def test_filter_on_the_verdict_keeps_whole_rows(docs):
     kept = quality_rules.apply_rules(docs).where("kept").select("doc_id", "text").collect()
     assert all(r.text == TEXTS[r.doc_id] for r in kept)
@@ -111,7 +118,17 @@ def test_license_notices_match_across_line_breaks(spark):
     texts = [f"Some words\n{bsd}", isc, "Redistribution and use in source and binary forms", "modification are permitted with or without", bsd.replace("\n#", "")]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING").coalesce(1)
     found = {r.doc_id: [(m.label, m.first_word, m.last_word, m.share) for m in r.matches] for r in license_scan.scan_licenses(docs).collect()}
-    assert found == {0: [("bsd", 2, 15, 1.0)], 1: [("isc", 0, 19, 1.0)], 2: [], 3: [], 4: [("bsd", 0, 15, 1.0)]}
+    assert found == {0: [("bsd", 2, 15, 1.0)], 1: [("isc", 0, 19, 1.0)], 2: [], 3: [], 4: [("bsd", 0, 13, 1.0)]}
+
+
+def test_license_words_strewn_over_prose_are_no_notice(spark):
+    prose = (
+        "You may think that a long report in one line is easy. We do not use every file. The city sells a fishing license each spring. "
+        "Nobody complains, except in March, when the office works with paper. This takes time, and compliance is checked."
+    )
+    docs = spark.createDataFrame([(1, prose), (2, f"{prose} You may not use this file except in compliance with the License. {prose}")], "doc_id LONG, text STRING")
+    found = {r.doc_id: [(m.label, m.share) for m in r.matches] for r in license_scan.scan_licenses(docs).collect()}
+    assert found == {1: [], 2: [("apache", 1.0)]}
 
 
 def test_every_token_is_packed_once_and_in_order(docs):
@@ -209,8 +226,7 @@ def test_page_blocks_outside_an_article_are_judged_by_their_host(spark):
     assert found == {i: f"own text number {i} stands here" for i in range(4)} | {8: "A&B x yz w", 9: ""}
 
 
-def test_notices_are_found_across_the_parts_of_a_large_host(spark, monkeypatch):
-    monkeypatch.setattr(page_text, "PAGES", 1)
+def test_notices_on_few_pages_of_a_large_host_are_found(spark):
     notice = "<div>all prices on this site are given without any tax</div>"
     rows = [(i, f"http://a.org/{i}", f"{notice if i < 2 else ''}<p>own text number {i} stands here</p>") for i in range(40)]
     found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")).collect()}
@@ -256,3 +272,34 @@ def test_shards_are_searched_and_merged(spark, monkeypatch):
         assert own.score.to_numpy() == pytest.approx(near[query][own.vec_id])
         hits += len(set(own.vec_id) & set(np.argsort(-near[query])[:20]))
     assert found.query_id.nunique() == 30 and hits >= 0.95 * 600
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        ('<main class="content has-sidebar"><p>first</p></main>', "first"), ('<article class="post comment-open">first</article>', "first"),
+        ('<div class="page no-sidebar"><article>first</article></div>', "first"), ('<article><p title="a>first</article>', "first"),
+        ('<article>first<div class="comment-body">no</div><div id="left-sidebar">no</div><p class="social-share-buttons x">no</p></article>', "first"),
+        ('<article>first</article><article class="comment-body">no</article>', "first"), ("<article>a &amp; b<br>c</article>", "a & b c"),
+        ('<article>first<span class="adventure">, second</span></article>', "first, second"), ('<p title="a > b">first', "first"),
+    ],
+)
+def test_class_names_discard_no_article(html, text):
+    blocks = page_text.text_blocks(html)
+    assert " ".join(t for zone, t in blocks if zone == "main") == text or page_text.unique_text([{"zone": z, "text": t} for z, t in blocks], np.zeros(0, np.int64)) == text
+
+
+def test_pages_without_articles_match_a_search_of_all_pages(spark):
+    """Invented hosts whose pages share some lines."""
+    rng = np.random.default_rng(6)
+    lines = [" ".join(f"l{i}w{k}" for k in range(rng.integers(8, 14))) for i in range(12)]
+    rows = []
+    for i in range(60):
+        shared = rng.choice(12, 2, replace=False)
+        own = " ".join(f"p{i}w{k}" for k in range(12))
+        rows.append((i, f"http://h{i % 3}.org/{i}", [lines[shared[0]], own, lines[shared[1]]]))
+    often = Counter((i % 3, line) for i, _, page in rows for line in page)
+    pages = [(i, url, "".join(f"<div>{line}</div>" for line in page)) for i, url, page in rows]
+    found = {r.page_id: r.text for r in page_text.extract_text(spark.createDataFrame(pages, "page_id LONG, url STRING, html STRING")).collect()}
+    assert found == {i: " ".join(line for line in page if often[i % 3, line] == 1) for i, _, page in rows}
+    assert page_text.extract_text(spark.createDataFrame([], "page_id LONG, url STRING, html STRING")).count() == 0

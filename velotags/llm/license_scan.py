@@ -1,12 +1,11 @@
 """Find license notices in texts by exact set-similarity join.
 
-Each line of a text is a block of words, and so is each run of as many words as
-a template has, across line breaks; each template is a set of words. A block
-matches when it holds at least ``THRESHOLD`` of a template's words. Templates
+Each run of as many words as a template has is a block, also across line breaks; each template is a set
+of words. A block matches when it holds at least ``THRESHOLD`` of a template's words. Templates
 order their words from rare to frequent in the whole corpus. A matching block must hold one
-of a template's first words in that order (prefix filter), enough words at all
-(length filter), and enough of the words from that first one on (positional
-filter); only blocks that pass are compared in full, so no match is missed.
+of a template's first words in that order (prefix filter) and enough places with its words at all
+(length filter), in a row as short as the template (positional filter); only blocks that pass are
+compared in full, so no match is missed.
 """
 
 from __future__ import annotations
@@ -81,28 +80,10 @@ def _phrase_places(words: Words, text_of: np.ndarray, phrase: str) -> np.ndarray
     return at[text_of[at] == text_of[at + len(codes) - 1]]
 
 
-def _template_lines(words: Words, template: list[str]) -> Iterator[tuple[int, float]]:
-    """(line, share of the template's words in it) of every line that matches; ``template`` is ordered."""
-    codes = _codes(words, template)
-    needed = math.ceil(THRESHOLD * len(template))
-    places = {int(c): i for i, c in enumerate(codes) if c >= 0}
-    prefix = [c for c in codes[: len(template) - needed + 1] if c >= 0]
-    if len(places) < needed or not prefix:
-        return
-    spots = np.flatnonzero(np.isin(words.codes, prefix))
-    for line in np.unique(np.searchsorted(words.starts, spots, "right") - 1):
-        block = words.codes[words.starts[line] : words.starts[line + 1]]
-        if len(block) < needed:
-            continue
-        common = np.unique(block[np.isin(block, codes)]).tolist()
-        if len(template) - min(places[c] for c in common) >= needed and len(common) >= needed:
-            yield int(line), len(common) / len(template)
-
-
-def _template_runs(words: Words, text_of: np.ndarray, template: list[str], length: int, lines: list[int]) -> Iterator[tuple[int, int, float]]:
-    """(first word, last word, share of the template's words) of matching runs of ``length`` words that cross a line break.
+def _template_runs(words: Words, text_of: np.ndarray, template: list[str], length: int) -> Iterator[tuple[int, int, float]]:
+    """(first word, last word, share of the template's words) of matching runs of ``length`` words; ``template`` is ordered.
 
-    Of runs that overlap, the fullest counts; those that touch ``lines``, which match already, are left out.
+    Of runs that overlap, the fullest counts.
     """
     codes = _codes(words, template)
     needed = math.ceil(THRESHOLD * len(template))
@@ -122,12 +103,6 @@ def _template_runs(words: Words, text_of: np.ndarray, template: list[str], lengt
     lasts = np.minimum(firsts + length, np.searchsorted(text_of, text_of[firsts], "right")) - 1
     enough = before[lasts + 1] - before[firsts] >= needed
     firsts, lasts = firsts[enough], lasts[enough]
-    top, bottom = (np.searchsorted(words.starts, x, "right") - 1 for x in (firsts, lasts))
-    matched = np.zeros(len(words.starts) + 1, np.int64)
-    matched[np.array(lines, np.int64) + 1] = 1
-    matched = np.cumsum(matched)
-    crossing = (top < bottom) & (matched[bottom + 1] == matched[top])
-    firsts, lasts = firsts[crossing], lasts[crossing]
     union = np.zeros(len(firsts), np.int64)
     for k in range(length):
         union |= np.where(firsts + k <= lasts, held[np.minimum(firsts + k, lasts)], 0)
@@ -167,7 +142,7 @@ MATCH = "STRUCT<label: STRING, first_word: LONG, last_word: LONG, share: DOUBLE,
 def scan_licenses(docs: DataFrame) -> DataFrame:
     """(doc_id, n_words, matches) of ``docs`` (doc_id, text).
 
-    A match is a phrase (share 1), or a line or a run of words across lines that holds ``share`` of a template;
+    A match is a phrase (share 1), or a run of words, as long as a template at most, that holds ``share`` of it;
     words are numbered from 0, and first_word and last_word are the ends of the match. Null and empty
     texts have no words and no matches.
     """
@@ -190,10 +165,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                 for at in _phrase_places(words, text_of, phrase):
                     add(at, at + len(phrase.split()) - 1, label, 1.0, True)
             for template, length, label in templates:
-                lines = list(_template_lines(words, template))
-                for line, share in lines:
-                    add(words.starts[line], words.starts[line + 1] - 1, label, share, False)
-                for first, last, share in _template_runs(words, text_of, template, length, [line for line, _ in lines]):
+                for first, last, share in _template_runs(words, text_of, template, length):
                     add(first, last, label, share, False)
             columns = [batch.column("doc_id").cast(pa.int64()), pa.array(np.diff(starts)), pa.array(matches, kind)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "matches"])

@@ -42,36 +42,24 @@ RULES = (
     Rule("duplicate_line_share", "try_divide(measures.n_dup_lines, measures.n_lines)", high=0.5),
 )
 
-_INDEX = 1 << 31  # a window's position; Spark arrays are shorter
-
 
 def _windows(words: Column) -> Column:
-    """Sorted keys of all 3-word windows: hash bits above, position below."""
+    """Hash and position of all 3-word windows, sorted."""
 
     def key(i: Column) -> Column:
-        digest = F.xxhash64(*(F.get(words, i + k) for k in range(3)))
-        return F.shiftrightunsigned(digest, 32) * F.lit(_INDEX) + i.cast("long")
+        return F.struct(F.xxhash64(*(F.get(words, i + k) for k in range(3))).alias("hash"), i.alias("at"))
 
     spots = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3))
     return F.sort_array(F.transform(F.coalesce(spots, F.array().cast("array<int>")), key))
 
 
-def _repeated(words: Column, windows: Column) -> Column:
+def _repeated(windows: Column) -> Column:
     """Sorted positions of windows whose three words also stand elsewhere in the text.
 
-    Equal windows are neighbours after the sort; their words are compared, so a
-    shared hash alone never counts as a repeat.
+    Equal windows are neighbours after the sort.
     """
-
-    def same(a: Column, b: Column) -> Column:
-        i, j = (x.bitwiseAND(_INDEX - 1).cast("int") for x in (a, b))
-        close = F.shiftrightunsigned(a, 31) == F.shiftrightunsigned(b, 31)
-        for k in range(3):
-            close = close & (F.get(words, i + k) == F.get(words, j + k))
-        return F.coalesce(close, F.lit(False))
-
-    hits = F.filter(windows, lambda x, k: same(x, F.get(windows, k - 1)) | same(x, F.get(windows, k + 1)))
-    return F.sort_array(F.transform(hits, lambda x: x.bitwiseAND(_INDEX - 1)))
+    hits = F.filter(windows, lambda x, k: F.coalesce((x["hash"] == F.get(windows, k - 1)["hash"]) | (x["hash"] == F.get(windows, k + 1)["hash"]), F.lit(False)))
+    return F.sort_array(F.transform(hits, lambda x: x["at"].cast("long")))
 
 
 def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -88,7 +76,7 @@ def measure_text(docs: DataFrame, text: str = "text") -> DataFrame:
         F.filter(F.split(body, "[ \\t-\\r]+"), lambda w: w != "").alias("_words"),
         F.filter(F.split(body, "\n"), lambda x: F.translate(x, WHITE_SPACE, "") != "").alias("_lines"),
     ).withColumn("_windows", _windows(F.col("_words")))
-    arrays = arrays.withColumn("_repeated", _repeated(F.col("_words"), F.col("_windows")))
+    arrays = arrays.withColumn("_repeated", _repeated(F.col("_windows")))
     covered = F.aggregate(
         "_repeated",
         F.struct(F.lit(-3).cast("long").alias("last"), F.lit(0).cast("long").alias("n")),
