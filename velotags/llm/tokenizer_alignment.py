@@ -33,6 +33,7 @@ from velotags.llm.words import text_slices
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LARGE_GROUP = 64  # tokens of one side; equal ones are then linked together
 ID_BITS = 20  # of either vocabulary
+BLOCK_BYTES = 4 << 20  # of texts; larger blocks list fewer pairs
 
 
 class Tokenizer(NamedTuple):
@@ -212,7 +213,7 @@ def align_tokenizers(docs: DataFrame, folder: str | None = None, keep: Callable[
         tokenizers = byte_tokenizer(os.path.join(place, "byte_bpe_50k.tiktoken")), piece_tokenizer(os.path.join(place, "piece_bpe_32k.model"))
         symbols = pa.array([f"{i}{end}" for end in ",|;" for i in range(max(len(t.pieces) for t in tokenizers))])
         numbers = count(TaskContext.get().partitionId() << 32)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", BLOCK_BYTES):
             yield _align(batch, tokenizers, symbols, next(numbers))
 
     digest = F.unhex(F.md5(F.col("text").cast("binary")))

@@ -19,7 +19,7 @@ class Words(NamedTuple):
     starts: np.ndarray
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The rows in pieces of about ``limit`` bytes of text, so memory doesn't follow the batch size.
 
     A column of lists counts 8 bytes an element.
@@ -35,6 +35,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 4 <
             stop = max(start + 1, int(np.searchsorted(ends, done + limit, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+    pa.default_memory_pool().release_unused()  # a worker that waits for its next task would keep it
 
 
 def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = True) -> Words:
