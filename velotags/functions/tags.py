@@ -20,4 +20,4 @@ def year_prefix(creation_date: Column) -> Column:
     Null when those characters are not an integer.
     """
     prefix = F.substring(creation_date, 1, 4)
-    return F.when(prefix.rlike(r"^-?[0-9]+$"), prefix.try_cast("int"))
+    return F.when(prefix.rlike(r"^-?[0-9]+\z"), prefix.try_cast("int"))
