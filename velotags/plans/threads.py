@@ -67,6 +67,12 @@ def without_old_versions(posts: DataFrame) -> DataFrame:
     return joined.filter(F.col("_last").isNull() | (F.col("_last") == place)).drop("_last")
 
 
+def read_whole_posts(spark: SparkSession, data_dir: str, posts_dir: str) -> DataFrame:
+    """Parse the dump into ``posts_dir`` and return its posts, one row per post id."""
+    load_whole_posts(read_lines(spark, data_dir, POST_LINES), posts_dir)
+    return without_old_versions(read_kind(spark, posts_dir, _WHOLE_POSTS, ROW))
+
+
 def nest_answers(posts: DataFrame) -> DataFrame:
     """One row per question id with ``question`` (null if there is no such question) and its sorted answers.
 
@@ -101,9 +107,7 @@ def export_question_threads(spark: SparkSession, data_dir: str, out_dir: str | N
     ``threads`` (records by kind) and ``answers_without_question``.
     """
     out = out_dir or new_run_folder(spark, "question_threads")
-    posts_dir = os.path.join(out, "posts")
-    load_whole_posts(read_lines(spark, data_dir, POST_LINES), posts_dir)
-    posts = without_old_versions(read_kind(spark, posts_dir, _WHOLE_POSTS, ROW))
+    posts = read_whole_posts(spark, data_dir, os.path.join(out, "posts"))
     posts = posts.filter(F.col("post_type").isin(QUESTION, ANSWER))
     # Answers that name no question would all meet under one key.
     nameless = (F.col("post_type") == ANSWER) & F.col("parent_id").isNull()
