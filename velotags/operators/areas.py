@@ -25,26 +25,29 @@ def modular_groups(links: DataFrame, start: DataFrame, least_gain: float = 1e-7)
     ends = store(ends, "group_links")
     total = (ends.agg(F.sum("weight")).first()[0] or 0) / 2
     degrees = ends.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
-    first = F.min("node").over(Window.partitionBy("label")).cast("long")
-    groups = store(start.select("node", first.alias("area")).join(degrees, "node"), "groups")
+    # Every node knows its area's size, so a round joins links with this small table alone.
+    groups = store(_measured(start.join(degrees, "node")), "groups")
     while True:
         changes = _best_changes(ends, groups, total, least_gain * 2 * total**2)
-        moved = groups.join(changes, "node", "left").withColumn("label", F.coalesce("to", "area"))
-        smallest = F.min("node").over(Window.partitionBy("label")).cast("long")
-        groups = store(moved.select("node", smallest.alias("area"), "degree", F.col("to").isNotNull().alias("moved")), "groups")
+        moved = groups.join(changes, "node", "left").withColumn("moved", F.col("to").isNotNull())
+        labelled = moved.select("node", "degree", "moved", F.coalesce("to", "area").alias("label"))
+        groups = store(_measured(labelled), "groups")
         if groups.filter("moved").isEmpty():
             return groups.select("node", F.col("area").cast("int").alias("area"))
-        groups = groups.drop("moved")
+
+
+def _measured(nodes: DataFrame) -> DataFrame:
+    """Name each ``label`` after its smallest node, as ``area``, and add the sum of its degrees, as ``size``."""
+    same = Window.partitionBy("label")
+    return nodes.withColumns({"area": F.min("node").over(same).cast("long"), "size": F.sum("degree").over(same)}).drop("label")
 
 
 def _best_changes(ends: DataFrame, groups: DataFrame, total: float, least: float) -> DataFrame:
     """(node, to) of this round. Gains are in modularity times ``2 * total ** 2``."""
-    sizes = groups.groupBy("area").agg(F.sum("degree").alias("size"), F.collect_list("node").alias("members"))
-    to_groups = groups.select(F.col("node").alias("other"), F.col("area").alias("to"))
-    ties = ends.join(to_groups, "other").groupBy("node", "to").agg(F.sum("weight").alias("tie"))
-    alone = groups.select("node", (F.col("node") + F.lit(_NEW)).alias("to"), F.lit(0).cast("long").alias("tie"))
-    reach = ties.unionByName(alone).join(groups, "node").join(sizes.drop("members"), "area")
-    reach = reach.join(sizes.select(F.col("area").alias("to"), F.col("size").alias("to_size")), "to", "left").fillna(0.0, ["to_size"])
+    others = groups.select(F.col("node").alias("other"), F.col("area").alias("to"), F.col("size").alias("to_size"))
+    ties = ends.join(others, "other").groupBy("node", "to", "to_size").agg(F.sum("weight").alias("tie"))
+    alone = groups.select("node", (F.col("node") + F.lit(_NEW)).alias("to"), F.lit(0.0).alias("to_size"), F.lit(0).cast("long").alias("tie"))
+    reach = ties.unionByName(alone).join(groups.select("node", "area", "degree", "size"), "node")
     own = F.coalesce(F.sum(F.when(F.col("to") == F.col("area"), F.col("tie"))).over(Window.partitionBy("node")), F.lit(0))
     reach = reach.withColumn("own", own).filter(F.col("to") != F.col("area"))
 
@@ -62,7 +65,7 @@ def _best_changes(ends: DataFrame, groups: DataFrame, total: float, least: float
     met = reach.filter((F.col("area") < F.col("to")) & (F.col("to") < _NEW))
     met = met.groupBy("area", "to", "size", "to_size").agg(F.sum("tie").alias("tie"))
     merges = met.withColumn("value", 2 * total * F.col("tie") - F.col("size") * F.col("to_size")).filter(F.col("value") > least)
-    merges = merges.join(sizes.select("area", F.col("members").alias("nodes")), "area")
+    merges = merges.join(groups.groupBy("area").agg(F.collect_list("node").alias("nodes")), "area")
 
     options = moves.unionByName(merges.select(*moves.columns))
     touched = options.select(F.explode(F.array("area", "to")).alias("group"), F.struct("value", "area", "to", "nodes").alias("option"))
