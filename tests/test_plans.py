@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from velotags.plans import bikeshare, reports
+from velotags.plans import bikeshare, demand, reports
 
 
 def _plan(df) -> str:
@@ -84,3 +84,12 @@ def test_reports_parse_the_dump_once(spark, sf001):
 def test_trip_jobs_parse_each_line_once(spark, sf001):
     for job in (bikeshare.bike_idle_gaps, bikeshare.bike_relocations, bikeshare.station_name_variants):
         assert _plan(job(spark, sf001)).count("FileScan parquet") == 1, job.__name__
+
+
+def test_occupancy_never_gathers_all_hours_of_all_terminals(spark, sf001):
+    lines = _plan(demand.station_occupancy_by_hour(spark, sf001)).splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-*()0123456789")) for line in lines]
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            end = next((j for j in range(i + 1, len(lines)) if depths[j] <= depths[i]), len(lines))
+            assert not any("Generate explode" in below for below in lines[i:end])

@@ -70,18 +70,21 @@ def occupancy_of(trips: DataFrame) -> DataFrame:
     sums = [F.sum(c).alias(c) for c in ("departures", "arrivals", "change")]
     changes = store(ordered.select(F.inline(events)).groupBy("terminal", "hour").agg(*sums), "dock_changes")
 
-    # The grid of all terminals and hours grows with the calendar, not with the trips.
-    hours = global_row_number(changes.select("hour").dropna().distinct(), ["hour"], "number")
+    # One row per hour that any trip touches: small, as it grows with the calendar and not with the trips.
+    hours = F.broadcast(global_row_number(changes.select("hour").dropna().distinct(), ["hour"], "number"))
     n_hours, first_hour = hours.agg(F.count("*"), F.min("hour")).first()
-    numbers = F.sequence(F.lit(1), F.lit(max(n_hours, 1)).cast("long"))
-    grid = changes.select("terminal").distinct().select("terminal", F.explode(numbers).alias("number")).join(hours, "number")
-    # Bikes that wait for their first trip are there from the first hour on.
-    known = changes.withColumn("hour", F.coalesce("hour", F.lit(first_hour)))
-    known = known.groupBy("terminal", "hour").agg(*sums)
-    so_far = Window.partitionBy("terminal").orderBy("hour")
-    filled = grid.join(known, ["terminal", "hour"], "left").fillna(0, ["departures", "arrivals", "change"])
-    docks = F.sum("change").over(so_far).alias("docks_in_use")
-    return filled.select("terminal", _hour_start(F.col("hour")).alias("hour"), "departures", "arrivals", docks)
+    # Every terminal begins in the first hour, with the bikes that wait there for their first trip.
+    zeros = [F.lit(0).cast("long").alias(c) for c in ("departures", "arrivals", "change")]
+    begin = changes.select("terminal", F.lit(first_hour).cast("long").alias("hour")).distinct().select("*", *zeros)
+    known = changes.withColumn("hour", F.coalesce("hour", F.lit(first_hour))).unionByName(begin)
+    known = known.groupBy("terminal", "hour").agg(*sums).join(hours, "hour").drop("hour")
+    # Nothing changes until the terminal's next known hour, so each row fills the hours up to there.
+    in_order = Window.partitionBy("terminal").orderBy("number")
+    until = F.coalesce(F.lead("number").over(in_order), F.lit(n_hours + 1)) - 1
+    runs = known.withColumns({"docks_in_use": F.sum("change").over(in_order), "until": until})
+    filled = runs.withColumnRenamed("number", "since").withColumn("number", F.explode(F.sequence("since", "until")))
+    moved = [F.when(F.col("number") == F.col("since"), F.col(c)).otherwise(0).alias(c) for c in ("departures", "arrivals")]
+    return filled.join(hours, "number").select("terminal", _hour_start(F.col("hour")).alias("hour"), *moved, "docks_in_use")
 
 
 # ---------------------------------------------------------------- importance
