@@ -218,6 +218,17 @@ def test_url_models_block_look_alikes(spark):
     assert {h for h, v in verdicts.items() if v == "block"} == {"casino-royal.org", "best-casino.org", "free-bets.org", "best-casinos.org"}
 
 
+def test_url_models_learn_from_every_url(spark):
+    """Counts are those of all urls, found by searching each text."""
+    letters = "abcdefghij"
+    hosts = [f"{a}{b}{c}{d}.org" for a in letters for b in letters for c in letters for d in letters[:8]]
+    model = url_filter.train_url_model(spark.createDataFrame([(h, "/") for h in [*hosts, "poker.org"]], "host STRING, path STRING"))
+    text = url_filter.Characters.read(["a"])
+    n, followers = next(text.contexts())[1], model.accepted.contexts
+    assert followers.of(n)[0][0] == 10 * len(hosts)  # nine characters and the end mark
+    assert followers.of(n)[1][0] == len({*"".join(hosts), "/", "\x03"})
+
+
 def test_page_blocks_outside_an_article_are_judged_by_their_host(spark):
     shared = "<div>Welcome to our site please read the terms of use first</div>"
     rows = [(i, f"http://a.org/{i}", f"<body>{shared}<p>own text number {i} stands here</p>") for i in range(4)]
