@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import math
+import time
 import random
 import statistics
 from collections import Counter, defaultdict
@@ -95,6 +96,27 @@ def test_transport_costs_the_least(seed):
     assert (sent * cost).sum() == min(best.values())
 
 
+def test_large_networks_are_planned_in_seconds():
+    """The plan is also the cheapest: no exchange between suppliers saves anything."""
+    rng = np.random.default_rng(8)
+    places, others = rng.random((300, 2)), rng.random((300, 2))
+    cost = np.rint(np.hypot(*(places.T[:, :, None] - others.T[:, None])) * 1e9).astype(np.int64)
+    supply, demand = rng.integers(1, 60, 300), rng.integers(1, 60, 300)
+    began = time.process_time()
+    sent = cheapest_transport(supply, demand, cost)
+    assert time.process_time() - began < 10
+    assert sent.sum() == min(supply.sum(), demand.sum()) and (sent.sum(axis=1) <= supply).all() and (sent.sum(axis=0) <= demand).all()
+    # What it costs if one supplier takes over a unit from another, directly or by way of others.
+    change = np.full((300, 300), 1 << 60)
+    for k in range(300):
+        givers = np.flatnonzero(sent[:, k])
+        if len(givers):
+            change[givers] = np.minimum(change[givers], cost[:, k] - cost[givers, k][:, None])
+    for k in range(300):
+        change = np.minimum(change, change[:, k, None] + change[None, k])
+    assert (np.diag(change) >= 0).all()
+
+
 def test_bikes_are_carried_to_the_nearest_lack(spark):
     """Station 1 gains two bikes, 2 and 3 lack one each, and terminal 9 has no station."""
     late = DAY + dt.timedelta(days=1)
