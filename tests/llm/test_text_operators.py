@@ -198,6 +198,16 @@ def test_trees_learn_and_stay_constant_without_contrast():
     assert np.isfinite(quality_model.statistics(pa.array(TEXTS))).all()
 
 
+def test_alike_texts_have_few_candidates_each(spark):
+    """300 texts that differ in two of 60 words meet in many buckets, yet each is compared about once, and all are linked."""
+    rows = [(i, " ".join(["word%d" % k for k in range(58)] + [f"own{i}", f"last{i}"])) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+    nodes = docs.mapInArrow(near_duplicates._sign, near_duplicates.SIGNED).withColumnRenamed("doc_id", "node")
+    pairs = near_duplicates.candidate_pairs(nodes, near_duplicates.shared_buckets(nodes))
+    assert pairs.count() < 2 * len(rows)
+    assert {r.component_id for r in near_duplicates.near_duplicate_groups(docs).collect()} == {0}
+
+
 def test_url_parts_and_rules(spark):
     urls = [
         (None, "", "", None), ("no scheme", "", "", None), ("http://A.Example.NET/en/1?q#f", "a.example.net", "/en/1", "example.net/en/"),
