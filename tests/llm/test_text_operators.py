@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -188,6 +189,22 @@ def test_bigram_scores_match_a_plain_count(spark):
         assert found[doc] == pytest.approx(score)
 
 
+def test_counts_of_a_block_travel_in_few_rows_and_bytes():
+    """Made-up words: one row for each range of keys, with less than 8 bytes for a key and its count."""
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"w{i}" for i in rng.zipf(1.3, 4000) % 100_000) for _ in range(20)]
+    rows = pa.RecordBatch.from_pydict({"row": range(20), "doc_id": range(20), "text": texts, "use": [0, 1] * 10})
+    blocks = list(language_model._gather(iter([rows])))
+    counted = pa.Table.from_batches(c for b in blocks for c in language_model._count(iter([b]), 3))
+    assert len(counted) == 2 * 3
+    assert sum(map(len, counted.column("gaps").to_pylist())) < 7.5 * sum(map(len, counted.column("n").to_pylist()))
+    parts = [language_model._add_up_part(counted.filter(pc.equal(counted.column("part"), k))) for k in range(3)]
+    totals = np.sum([t for part in parts for t in part.column("totals").to_pylist() if t], axis=0)
+    words = [[*t.split(), "</s>"] for t in texts]
+    expected = [f(w for t in chosen for w in t) for chosen in (words[::2], words) for f in (lambda x: len(list(x)), lambda x: len(set(x)))]
+    assert totals.tolist() == expected
+
+
 def test_trees_learn_and_stay_constant_without_contrast():
     rng = np.random.default_rng(3)
     x = rng.normal(size=(4000, 5))
